@@ -1,13 +1,14 @@
 """Session-level settings the library reads: where to checkpoint and where to write.
 
 Both folders must be shared by every executor (HDFS, S3, ABFS, a cluster file
-system).  The library never invents a machine-local folder: if the session
-names none, the caller gets a clear error.
+system).  Only a single-machine (``local``) session without a checkpoint
+folder gets a scratch folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a scratch folder; a cluster never does.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="synthgrid-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
     )

@@ -42,7 +42,8 @@ def keyed_draw(seed: int, tag: str, *key: Column | str | int) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def _div(a: Column, b: int) -> Column:
+def int_div(a: Column, b: int) -> Column:
+    """Integer division of a ``bigint`` column by a positive constant (SQL ``div``)."""
     return F.call_function("div", a, F.lit(b))
 
 
@@ -74,7 +75,7 @@ def draw_string(seed: int, tag: str, key: Column, length: int, alphabet: str = A
     letters = F.lit(alphabet)
     chars = []
     for i in range(length):
-        digit = F.pmod(_div(draws[i // m], size ** (i % m)), F.lit(size))
+        digit = F.pmod(int_div(draws[i // m], size ** (i % m)), F.lit(size))
         chars.append(F.substring(letters, digit + 1, F.lit(1)))
     return F.concat(*chars)
 

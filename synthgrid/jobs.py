@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from synthgrid.functions import sql_draws as sq
 from synthgrid.functions.draws import ALPHANUMERIC
 from synthgrid.operators import generate, hierarchy, indexing, relational, sampling
-from synthgrid.plans import analytics, batches, quality
-from synthgrid.tables import EXPORT_HEADER, PATH_COLUMNS, READINGS_COLUMNS, REGISTER_COLUMNS, load
+from synthgrid.config import fresh_output_path
+from synthgrid.plans import analytics, batches, dimensions, incremental, quality
+from synthgrid.plans import readings as reading_plans
+from synthgrid.sources import csv_io
+from synthgrid.tables import (EXPORT_HEADER, PATH_COLUMNS, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_COLUMNS,
+                              REGISTER_SCHEMA, load)
 
 SEED = 42
 
@@ -509,3 +513,188 @@ def manifest_chain_check_job(spark: SparkSession, d: str) -> DataFrame:
 def manifest_high_water_mark_job(spark: SparkSession, d: str) -> DataFrame:
     """Per feed, the next run's start mark and whether the stored text agrees."""
     return batches.manifest_high_water_mark(_manifest(spark, d))
+
+
+# --- generation pipelines ------------------------------------------------------------
+
+DIMENSION_ROWS = 1000
+SLICE_DAY = _dt.date(2026, 1, 15)
+
+
+def location_dimension_job(spark: SparkSession, d: str) -> DataFrame:
+    """Draw 1,000 paths, keep the distinct ones with attributes, write one CSV; return it."""
+    return dimensions.location_dimension(spark, _geo(spark, d), DIMENSION_ROWS, seed=SEED,
+                                         path=fresh_output_path(spark, "location_dimension"))
+
+
+def _written_locations(spark: SparkSession, d: str) -> DataFrame:
+    return dimensions.location_dimension(spark, _geo(spark, d), DIMENSION_ROWS, seed=SEED,
+                                         path=fresh_output_path(spark, "locations"))
+
+
+def meter_dimension_job(spark: SparkSession, d: str) -> DataFrame:
+    """1,000 meters numbered by identifier, zipped with the written location table."""
+    return dimensions.meter_dimension(spark, _written_locations(spark, d), DIMENSION_ROWS, seed=SEED,
+                                      path=fresh_output_path(spark, "meter_dimension"))
+
+
+def meter_dimension_sampled_job(spark: SparkSession, d: str) -> DataFrame:
+    """1,000 meters, each with a location row drawn uniformly from the written location table."""
+    return dimensions.meter_dimension_sampled(spark, _written_locations(spark, d), DIMENSION_ROWS, seed=SEED,
+                                              path=fresh_output_path(spark, "meter_dimension_sampled"))
+
+
+def dimension_build_job(spark: SparkSession, d: str) -> DataFrame:
+    """Location and meter tables built and written in one run; returns the meter table."""
+
+    root = fresh_output_path(spark, "dimension_build")
+    return dimensions.dimension_build(spark, _geo(spark, d), DIMENSION_ROWS, seed=SEED,
+                                      location_path=f"{root}/location", meter_path=f"{root}/meter")
+
+
+def readings_day_slice_job(spark: SparkSession, d: str) -> DataFrame:
+    """4,000 readings on 2026-01-15 for register meters, enriched, in time order."""
+    return reading_plans.readings_day_slice(spark, _register(spark, d), SLICE_DAY, seed=SEED)
+
+
+# --- incremental batches and folders ----------------------------------------------------
+
+FEED_ID = 1
+BATCH_ROWS = 1000
+BATCH_LENGTH = _dt.timedelta(days=7)
+
+
+def _working_ledger(spark: SparkSession, d: str, name: str) -> tuple[str, str]:
+    """A fresh working folder holding a copy of the given manifest; returns (manifest, data root)."""
+
+    root = fresh_output_path(spark, name)
+    incremental.init_manifest(spark, f"{root}/manifest", _manifest(spark, d))
+    return f"{root}/manifest", f"{root}/readings"
+
+
+def incremental_readings_batch_job(spark: SparkSession, d: str) -> DataFrame:
+    """Feed 1's next batch: 1,000 readings from its last committed end over the following 7 days."""
+
+    manifest_path, data_root = _working_ledger(spark, d, "incremental_readings_batch")
+    mark = incremental.mark_of(incremental.read_manifest(spark, manifest_path), FEED_ID)
+    return incremental.incremental_readings_batch(
+        spark, _register(spark, d), manifest_path, data_root, feed_id=FEED_ID, end=mark + BATCH_LENGTH,
+        rows=BATCH_ROWS, seed=SEED)
+
+
+def incremental_batch_retry_job(spark: SparkSession, d: str) -> DataFrame:
+    """A batch run stopped after its data write, then rerun: readers see one copy of the batch."""
+
+    manifest_path, data_root = _working_ledger(spark, d, "incremental_batch_retry")
+    register = _register(spark, d)
+    mark = incremental.mark_of(incremental.read_manifest(spark, manifest_path), FEED_ID)
+    args = dict(feed_id=FEED_ID, end=mark + BATCH_LENGTH, rows=BATCH_ROWS, seed=SEED)
+    incremental.incremental_readings_batch(spark, register, manifest_path, data_root, commit=False, **args)
+    rerun = incremental.incremental_readings_batch(spark, register, manifest_path, data_root, **args)
+    batch_id = rerun.select("batch_id").first()["batch_id"]
+    return incremental.visible_readings(spark, data_root, manifest_path).where(F.col("batch_id") == batch_id)
+
+
+def readings_backfill_job(spark: SparkSession, d: str) -> DataFrame:
+    """Weekly batches of 500 readings from 2026-01-01 to 2026-04-01 into an empty ledger."""
+
+    root = fresh_output_path(spark, "readings_backfill")
+    incremental.init_manifest(spark, f"{root}/manifest")
+    start, end = READING_WINDOW
+    return incremental.readings_backfill(spark, _register(spark, d), f"{root}/manifest", f"{root}/readings",
+                                         feed_id=FEED_ID, start=start, end=end, window=BATCH_LENGTH, rows=500,
+                                         seed=SEED)
+
+
+def readings_batch_folders_job(spark: SparkSession, d: str) -> DataFrame:
+    """Committed readings written once each into batch_id=N folders; one report row per folder."""
+    return incremental.readings_batch_folders(spark, _readings(spark, d), _manifest(spark, d),
+                                              fresh_output_path(spark, "readings_batch_folders"))
+
+
+READINGS_BATCH_FOLDERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings
+           WHERE batch_id IN (SELECT batch_id FROM batch_manifest WHERE status = 'committed')),
+f AS (SELECT batch_id, min(feed_id) AS feed_id FROM batch_manifest GROUP BY 1)
+SELECT r.batch_id, f.feed_id, count(*) AS row_count, min(read_dttm) AS min_read_dttm, max(read_dttm) AS max_read_dttm
+FROM r LEFT JOIN f ON r.batch_id = f.batch_id GROUP BY r.batch_id, f.feed_id
+"""
+
+
+# --- CSV sinks over the given tables ---------------------------------------------------------
+
+SHARD_FILES = 4
+
+
+def csv_sink_single_job(spark: SparkSession, d: str) -> DataFrame:
+    """The register written as one CSV file sorted by meter_id, read back in file order."""
+    path = fresh_output_path(spark, "csv_sink_single")
+    csv_io.csv_sink_single(_register(spark, d), path, ["meter_id"])
+    return csv_io.read_csv_folder(spark, path, REGISTER_SCHEMA)
+
+
+CSV_SINK_SINGLE_SQL = "SELECT * FROM meter_register"
+
+
+def csv_sink_sharded_job(spark: SparkSession, d: str) -> DataFrame:
+    """All readings written time-ordered into 4 exact CSV shards; one report row per file."""
+    path = fresh_output_path(spark, "csv_sink_sharded")
+    csv_io.csv_sink_sharded(_readings(spark, d), path, files=SHARD_FILES, order_by=readings_order())
+    return csv_io.shard_report(spark, path, READINGS_SCHEMA_DDL)
+
+
+READINGS_SCHEMA_DDL = ("reading_id bigint, batch_id bigint, read_dttm timestamp_ntz, mtr_config_id string, "
+                       "mtr_id_nbr string, read_seq int, reg_reading string, read_type_flg string, "
+                       "uom_cd string, reader_rem_cd string")
+
+CSV_SINK_SHARDED_SQL = f"""
+WITH o AS (SELECT read_dttm, reading_id,
+                  row_number() OVER (ORDER BY read_dttm ASC NULLS FIRST, reading_id) - 1 AS ix,
+                  count(*) OVER () AS n FROM readings),
+s AS (SELECT *, n // {SHARD_FILES} AS base, n % {SHARD_FILES} AS extra FROM o),
+t AS (SELECT *, CASE WHEN ix < extra * (base + 1) THEN ix // (base + 1)
+                     ELSE extra + (ix - extra * (base + 1)) // greatest(base, 1) END AS shard FROM s)
+SELECT CAST(shard AS INTEGER) AS shard, count(*) AS row_count,
+       arg_min(read_dttm, ix) AS first_read_dttm, arg_min(reading_id, ix) AS first_reading_id,
+       arg_max(read_dttm, ix) AS last_read_dttm, arg_max(reading_id, ix) AS last_reading_id
+FROM t GROUP BY shard
+"""
+
+
+def readings_csv_roundtrip_job(spark: SparkSession, d: str) -> DataFrame:
+    """All readings written to CSV and read back with the readings schema."""
+    path = fresh_output_path(spark, "readings_csv_roundtrip")
+    csv_io.write_csv(_readings(spark, d), path)
+    return csv_io.read_csv_folder(spark, path, READINGS_SCHEMA)
+
+
+READINGS_CSV_ROUNDTRIP_SQL = "SELECT * FROM readings"
+
+
+def _readings_day_slice_sql() -> str:
+    day = _dt.datetime(SLICE_DAY.year, SLICE_DAY.month, SLICE_DAY.day)
+    lo, hi = "111111111111111", "1000000000000000"
+    cols = {
+        "read_dttm": sq.timestamp(SEED, "read_dttm", "g.id", day, day + _dt.timedelta(days=1)),
+        "mtr_config_id": sq.string(SEED, "mtr_config_id", "g.id", 10),
+        "read_seq": "CAST(1 AS INTEGER)",
+        "reg_reading": sq.decimal(SEED, "reg_reading", "g.id", lo, hi),
+        "read_type_flg": sq.string(SEED, "read_type_flg", "g.id", 2),
+        "uom_cd": sq.string(SEED, "uom_cd", "g.id", 4),
+        "reader_rem_cd": sq.string(SEED, "reader_rem_cd", "g.id", 4),
+    }
+    generated = ", ".join(f"{v} AS {k}" for k, v in cols.items())
+    meter_cols = ", ".join(f"m.{c}" for c in REGISTER_COLUMNS if c not in ("meter_id", "loc_id"))
+    return f"""
+WITH p AS (SELECT row_number() OVER (ORDER BY meter_id_nbr) - 1 AS ix, meter_id_nbr FROM meter_register),
+g AS (SELECT range AS id FROM range(4000)),
+r AS (SELECT g.id, {generated},
+             {sq.draw(SEED, 'mtr_id_nbr', 'g.id')} % (SELECT count(*) FROM meter_register) AS ix FROM g)
+SELECT r.read_dttm, r.mtr_config_id, r.read_seq, r.reg_reading, r.read_type_flg, r.uom_cd, r.reader_rem_cd,
+       {meter_cols}
+FROM r JOIN p ON p.ix = r.ix JOIN meter_register m ON m.meter_id_nbr = p.meter_id_nbr
+ORDER BY r.read_dttm, r.id
+"""
+
+
+READINGS_DAY_SLICE_SQL = _readings_day_slice_sql()

@@ -158,3 +158,17 @@ def manifest_high_water_mark(manifest: DataFrame) -> DataFrame:
         "feed_id", "mark", F.col("_last.batch_id").alias("last_batch_id"), F.col("batches").cast("bigint"),
         F.coalesce(parsed == F.col("mark"), F.lit(False)).alias("mark_ok"),
     )
+
+
+MANIFEST_HIGH_WATER_MARK_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM batch_manifest WHERE status = 'committed'),
+f AS (SELECT feed_id, max(window_end) AS mark, count(DISTINCT batch_id) AS batches FROM c GROUP BY 1),
+l AS (SELECT f.feed_id, f.mark, f.batches, arg_max(c.batch_id, c.batch_id) AS last_batch_id,
+             arg_max(c.mark_text, c.batch_id) AS mark_text
+      FROM f JOIN c ON c.feed_id = f.feed_id AND c.window_end = f.mark GROUP BY 1, 2, 3),
+t AS (SELECT *, trim(mark_text, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS txt FROM l)
+SELECT feed_id, mark, last_batch_id, batches::BIGINT AS batches,
+       coalesce(regexp_full_match(txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?')
+                AND TRY_CAST(txt AS TIMESTAMP) = mark, false) AS mark_ok
+FROM t
+"""

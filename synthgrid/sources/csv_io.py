@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from synthgrid.functions.draws import int_div
 from synthgrid.operators.indexing import row_index_with_count
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -115,29 +116,30 @@ def shard_sizes(total: int, files: int) -> list[int]:
 
 
 def csv_sink_sharded(df: DataFrame, path: str, *, files: int, order_by: Sequence[Column | str],
-                     exact: bool = True) -> DataFrame:
+                     exact: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` sorted into ``files`` CSV files whose name order continues one global order.
 
     Exact mode numbers the rows with a parallel row index and cuts the order
     into shards of ceil/floor(N/files) rows; each shard becomes folder
     ``shard=NNNNN`` holding one file.  Otherwise rows are range-partitioned
     into at most ``files`` sorted part files.  Returns the written frame's
-    shard assignment as ``(shard, <columns>)`` for reporting.
+    shard assignment as ``(shard, <columns>)`` for reporting.  ``columns``
+    limits the written columns (helper columns may still order the rows).
     """
     if files < 1:
         raise ValueError(f"files must be >= 1, got {files}")
-    columns = df.columns
+    columns = list(columns) if columns else df.columns
     if not exact:
         ranged = df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
-        _writer(ranged).csv(path)
+        _writer(ranged.select(*columns)).csv(path)
         return ranged.select(F.spark_partition_id().alias("shard"), *columns)
     indexed, total = row_index_with_count(df, order_by, "_ix")
     base, extra = divmod(total, files)
     big = extra * (base + 1)
-    shard = F.when(F.col("_ix") < big, F.col("_ix") / F.lit(base + 1)).otherwise(
-        F.lit(extra) + (F.col("_ix") - big) / F.lit(max(base, 1))
+    shard = F.when(F.col("_ix") < big, int_div(F.col("_ix"), base + 1)).otherwise(
+        F.lit(extra) + int_div(F.col("_ix") - big, max(base, 1))
     )
-    sharded = indexed.withColumn("shard", F.floor(shard).cast("int"))
+    sharded = indexed.withColumn("shard", shard.cast("int"))
     labelled = sharded.withColumn("_shard_dir", F.format_string("%05d", F.col("shard")))
     out = (
         labelled.repartition(files, "_shard_dir")
@@ -146,3 +148,25 @@ def csv_sink_sharded(df: DataFrame, path: str, *, files: int, order_by: Sequence
     )
     _writer(out.withColumnRenamed("_shard_dir", "shard")).partitionBy("shard").csv(path)
     return sharded.select("shard", *columns)
+
+
+def shard_report(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """One row per written shard file: row count and the first and last (read_dttm, reading_id).
+
+    First and last follow the file order, which is the global order the
+    sharded sink wrote: read_dttm with nulls first, then reading_id.
+    """
+    rows = read_csv_folder(spark, path, schema).withColumn("_file", F.input_file_name())
+    order = F.struct(F.col("read_dttm").isNotNull(), F.col("read_dttm"), F.col("reading_id"))
+    edge = F.struct(F.col("read_dttm"), F.col("reading_id"))
+    per_file = rows.groupBy("_file").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min_by(edge, order).alias("_first"),
+        F.max_by(edge, order).alias("_last"),
+    )
+    return per_file.select(
+        F.regexp_extract("_file", r"shard=([0-9]+)", 1).cast("int").alias("shard"),
+        "row_count",
+        F.col("_first.read_dttm").alias("first_read_dttm"), F.col("_first.reading_id").alias("first_reading_id"),
+        F.col("_last.read_dttm").alias("last_read_dttm"), F.col("_last.reading_id").alias("last_reading_id"),
+    )
