@@ -655,8 +655,8 @@ s AS (SELECT *, n // {SHARD_FILES} AS base, n % {SHARD_FILES} AS extra FROM o),
 t AS (SELECT *, CASE WHEN ix < extra * (base + 1) THEN ix // (base + 1)
                      ELSE extra + (ix - extra * (base + 1)) // greatest(base, 1) END AS shard FROM s)
 SELECT CAST(shard AS INTEGER) AS shard, count(*) AS row_count,
-       arg_min(read_dttm, ix) AS first_read_dttm, arg_min(reading_id, ix) AS first_reading_id,
-       arg_max(read_dttm, ix) AS last_read_dttm, arg_max(reading_id, ix) AS last_reading_id
+       first(read_dttm ORDER BY ix) AS first_read_dttm, first(reading_id ORDER BY ix) AS first_reading_id,
+       last(read_dttm ORDER BY ix) AS last_read_dttm, last(reading_id ORDER BY ix) AS last_reading_id
 FROM t GROUP BY shard
 """
 
@@ -671,6 +671,9 @@ def readings_csv_roundtrip_job(spark: SparkSession, d: str) -> DataFrame:
 READINGS_CSV_ROUNDTRIP_SQL = "SELECT * FROM readings"
 
 
+ENRICH_TIEBREAK = [c for c in REGISTER_COLUMNS if c not in ("meter_id", "loc_id")]
+
+
 def _readings_day_slice_sql() -> str:
     day = _dt.datetime(SLICE_DAY.year, SLICE_DAY.month, SLICE_DAY.day)
     lo, hi = "111111111111111", "1000000000000000"
@@ -693,7 +696,7 @@ r AS (SELECT g.id, {generated},
 SELECT r.read_dttm, r.mtr_config_id, r.read_seq, r.reg_reading, r.read_type_flg, r.uom_cd, r.reader_rem_cd,
        {meter_cols}
 FROM r JOIN p ON p.ix = r.ix JOIN meter_register m ON m.meter_id_nbr = p.meter_id_nbr
-ORDER BY r.read_dttm, r.id
+ORDER BY r.read_dttm, r.id, {", ".join(f"m.{c} NULLS FIRST" for c in ENRICH_TIEBREAK)}
 """
 
 

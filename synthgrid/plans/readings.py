@@ -70,7 +70,7 @@ def readings_day_slice(spark: SparkSession, register: DataFrame, day: _dt.date,
     start = _dt.datetime(day.year, day.month, day.day)
     readings = generate_readings(spark, register, n, seed=seed, start=start, end=start + _dt.timedelta(days=1))
     enriched = enrich_generated(readings, register)
-    return enriched.orderBy("read_dttm", "reading_key", "meter_sr_cd", "badge_nbr").drop("reading_key")
+    return enriched.orderBy("read_dttm", "reading_key", *ENRICH_COLUMNS).drop("reading_key")
 
 
 def meter_readings(spark: SparkSession, export_folder: str, *, start, end, seed: int, path: str,

@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 from synthgrid.sources.csv_io import READ_OPTIONS, _NULL_SENTINEL
 from synthgrid.tables import ENRICH_COLUMNS, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_SCHEMA
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> F.Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def wall_clock_instant(ts_ntz) -> F.Column:
     """The UTC instant whose wall clock equals a ``timestamp_ntz`` value."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts_ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts_ntz))
 
 
 def wall_clock_ntz(instant) -> F.Column:
     """Inverse of :func:`wall_clock_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
 def reading_stream(spark: SparkSession, folder: str, *, files_per_trigger: int | None = None,

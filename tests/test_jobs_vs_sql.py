@@ -61,3 +61,23 @@ def test_job_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck(d), sql, ordered=name in ORDERED)
+
+
+MORE_CASES = {
+    "manifest_high_water_mark": (jobs.manifest_high_water_mark_job, batches.MANIFEST_HIGH_WATER_MARK_SQL),
+    "csv_sink_single": (jobs.csv_sink_single_job, jobs.CSV_SINK_SINGLE_SQL),
+    "csv_sink_sharded": (jobs.csv_sink_sharded_job, jobs.CSV_SINK_SHARDED_SQL),
+    "readings_csv_roundtrip": (jobs.readings_csv_roundtrip_job, jobs.READINGS_CSV_ROUNDTRIP_SQL),
+    "readings_batch_folders": (jobs.readings_batch_folders_job, jobs.READINGS_BATCH_FOLDERS_SQL),
+    "readings_day_slice": (jobs.readings_day_slice_job, jobs.READINGS_DAY_SLICE_SQL),
+    "global_sort": (jobs.global_sort_job, jobs.GLOBAL_SORT_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_written_and_ordered_jobs_match_reference_sql(spark, folder, name):
+    job, sql = MORE_CASES[name]
+    d = data_dir(folder)
+    ordered = name in {"readings_day_slice"}
+    assert_same_rows(job(spark, d), duck(d), sql, ordered=ordered)
