@@ -701,3 +701,8 @@ ORDER BY r.read_dttm, r.id, {", ".join(f"m.{c} NULLS FIRST" for c in ENRICH_TIEB
 
 
 READINGS_DAY_SLICE_SQL = _readings_day_slice_sql()
+
+
+LOCATION_DIMENSION_SQL = dimensions.location_dimension_sql(DIMENSION_ROWS, SEED)
+METER_DIMENSION_SQL = dimensions.meter_dimension_sql(DIMENSION_ROWS, SEED)
+METER_DIMENSION_SAMPLED_SQL = dimensions.meter_dimension_sampled_sql(DIMENSION_ROWS, SEED)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthgrid.functions import draws
+from synthgrid.functions import sql_draws as sq
 from synthgrid.operators import generate, hierarchy, indexing, relational
 from synthgrid.sources import csv_io
 from synthgrid.tables import LOCATION_COLUMNS, PATH_COLUMNS, REGISTER_COLUMNS, REGISTER_SCHEMA
@@ -126,3 +127,61 @@ def dimension_build(spark: SparkSession, declarations: DataFrame, n: int, *, see
     """
     locations = location_dimension(spark, declarations, n, seed=seed, path=location_path)
     return meter_dimension(spark, locations, n, seed=seed, path=meter_path)
+
+
+def _location_sql(n: int, seed: int) -> str:
+    edges = """SELECT level, parent, children[i] AS child, i - 1 AS ordinal, len(children) AS fanout
+FROM (SELECT * FROM geo_declarations g WHERE decl_order = (SELECT max(decl_order) FROM geo_declarations h
+      WHERE h.level = g.level AND h.parent = g.parent)), range(1, len(children) + 1) t(i)"""
+    steps, prev = [], "''"
+    for level in range(len(PATH_COLUMNS)):
+        steps.append(
+            f"JOIN (SELECT * FROM e WHERE level = {level}) e{level} ON e{level}.parent = {prev} "
+            f"AND e{level}.ordinal = {sq.draw(seed, f'location.level{level}', 'd.range')} % e{level}.fanout")
+        prev = f"e{level}.child"
+    path = ", ".join(f"e{i}.child AS {c}" for i, c in enumerate(PATH_COLUMNS))
+    key = "sha256(concat_ws(chr(1), " + ", ".join(PATH_COLUMNS) + "))"
+    return f"""
+WITH e AS ({edges}),
+p AS (SELECT DISTINCT {path} FROM range({n}) d
+{chr(10).join(steps)}),
+k AS (SELECT *, {key} AS pk FROM p)
+SELECT {sq.string(seed, 'geo_type', 'pk', 8)} AS geo_type, {sq.string(seed, 'geo_value', 'pk', 50)} AS geo_value,
+       {sq.digits(seed, 'sp_id', 'pk', 4, 4)} AS sp_id, {", ".join(PATH_COLUMNS)}
+FROM k"""
+
+
+def _meters_sql(n: int, seed: int) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY meter_id_nbr) AS meter_id, meter_id_nbr, meter_sr_cd, badge_nbr FROM (
+  SELECT {sq.string(seed, 'meter.meter_id_nbr', 'range', 30)} AS meter_id_nbr,
+         {sq.string(seed, 'meter.meter_sr_cd', 'range', 12)} AS meter_sr_cd,
+         {sq.string(seed, 'meter.badge_nbr', 'range', 30)} AS badge_nbr
+  FROM range({n}))"""
+
+
+def location_dimension_sql(n: int, seed: int) -> str:
+    """DuckDB SQL for :func:`location_rows` over the ``geo_declarations`` view."""
+    return _location_sql(n, seed)
+
+
+def meter_dimension_sql(n: int, seed: int) -> str:
+    """DuckDB SQL for :func:`meter_dimension_rows` paired with the locations of the same n and seed."""
+    order = ", ".join(PATH_COLUMNS)
+    return f"""
+WITH l AS ({_location_sql(n, seed)}),
+li AS (SELECT *, row_number() OVER (ORDER BY {order}) AS i FROM l),
+m AS ({_meters_sql(n, seed)})
+SELECT m.meter_id, m.meter_id_nbr, m.meter_sr_cd, m.badge_nbr, {", ".join("li." + c for c in LOCATION_COLUMNS)}
+FROM m JOIN li ON li.i = m.meter_id"""
+
+
+def meter_dimension_sampled_sql(n: int, seed: int) -> str:
+    """DuckDB SQL for :func:`meter_dimension_sampled_rows` with the locations of the same n and seed."""
+    order = ", ".join(PATH_COLUMNS)
+    return f"""
+WITH l AS ({_location_sql(n, seed)}),
+li AS (SELECT *, row_number() OVER (ORDER BY {order}) - 1 AS i FROM l),
+m AS ({_meters_sql(n, seed)})
+SELECT m.meter_id, m.meter_id_nbr, m.meter_sr_cd, m.badge_nbr, {", ".join("li." + c for c in LOCATION_COLUMNS)}
+FROM m JOIN li ON li.i = {sq.draw(seed, 'meter.location', 'm.meter_id')} % (SELECT count(*) FROM l)"""

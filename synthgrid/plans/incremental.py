@@ -188,16 +188,22 @@ def incremental_readings_batch(spark: SparkSession, register: DataFrame, manifes
 
 def batch_rows(spark: SparkSession, data_root: str, batch_id: int) -> DataFrame:
     """The rows stored for one batch (partition pruning reads only its folder)."""
-    return spark.read.parquet(data_root).where(F.col("batch_id") == batch_id).select(*BATCH_COLUMNS)
+    return _stored(spark, data_root).where(F.col("batch_id") == batch_id)
 
 
 def visible_readings(spark: SparkSession, data_root: str, manifest_path: str) -> DataFrame:
     """What readers see: rows of batches that have a committed manifest row."""
-    data = spark.read.parquet(data_root)
+    data = _stored(spark, data_root)
     return data.join(committed_batches(read_manifest(spark, manifest_path)), "batch_id", "left_semi").select(
         *BATCH_COLUMNS)
 
 
+def _stored(spark: SparkSession, data_root: str) -> DataFrame:
+    """All stored batch rows; the batch id comes from the ``batch_id=N`` folder names."""
+    data = spark.read.parquet(data_root)
+    return data.select(*[F.col(c).cast("bigint").alias(c) if c == "batch_id" else F.col(c) for c in BATCH_COLUMNS])
+
+
 def backfill_windows(start: _dt.datetime, end: _dt.datetime, length: _dt.timedelta) -> list[tuple]:
     """Windows [s + i*w, min(s + (i+1)*w, e)) while the start is before e."""
     if end <= start:

@@ -71,6 +71,10 @@ MORE_CASES = {
     "readings_batch_folders": (jobs.readings_batch_folders_job, jobs.READINGS_BATCH_FOLDERS_SQL),
     "readings_day_slice": (jobs.readings_day_slice_job, jobs.READINGS_DAY_SLICE_SQL),
     "global_sort": (jobs.global_sort_job, jobs.GLOBAL_SORT_SQL),
+    "location_dimension": (jobs.location_dimension_job, jobs.LOCATION_DIMENSION_SQL),
+    "meter_dimension": (jobs.meter_dimension_job, jobs.METER_DIMENSION_SQL),
+    "meter_dimension_sampled": (jobs.meter_dimension_sampled_job, jobs.METER_DIMENSION_SAMPLED_SQL),
+    "dimension_build": (jobs.dimension_build_job, jobs.METER_DIMENSION_SQL),
 }
 
 
