@@ -250,7 +250,7 @@ SELECT (SELECT count(*) FROM readings) AS row_count,
 
 def zip_by_position_job(spark: SparkSession, d: str) -> DataFrame:
     """The i-th meter (by meter_id) beside the i-th declared location (by premise, ordinal)."""
-    meters = _register(spark, d).select("meter_id", "meter_id_nbr").dropDuplicates(["meter_id"])
+    meters = _register(spark, d).select("meter_id", "meter_id_nbr").distinct()
     locs = hierarchy.hierarchy_edges(_geo(spark, d)).where(F.col("level") == 5).select(
         F.col("parent").alias("premise_id"), F.col("child").alias("loc_id"), "ordinal"
     )

@@ -18,15 +18,20 @@ from synthgrid.functions.text import hour_floor, is_valid_register_value, regist
 
 
 def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``reading_id`` (copies are identical), projected to ``columns``."""
+    """One row per ``reading_id``, projected to ``columns``.
+
+    Rows sharing a reading_id are exact copies, so a hash ``distinct`` over
+    the projected columns keeps one row per reading; unlike keeping the first
+    row per id, it needs no sort-based aggregate.
+    """
     cols = list(dict.fromkeys(["reading_id", *columns])) if columns else readings.columns
-    return readings.select(*cols).dropDuplicates(["reading_id"])
+    return readings.select(*cols).distinct()
 
 
 def distinct_meters(register: DataFrame, *columns: str) -> DataFrame:
-    """One register row per ``meter_id`` (repeated rows are copies)."""
+    """One register row per ``meter_id`` (repeated rows are exact copies)."""
     cols = list(dict.fromkeys(["meter_id", *columns])) if columns else register.columns
-    return register.select(*cols).dropDuplicates(["meter_id"])
+    return register.select(*cols).distinct()
 
 
 def readings_per_meter_daily(readings: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def batch_windows(manifest: DataFrame) -> DataFrame:
 
 def committed_readings(readings: DataFrame, manifest: DataFrame) -> DataFrame:
     """Readings of committed batches, one row per reading."""
-    visible = readings.dropDuplicates(["reading_id"]).join(committed_batches(manifest), "batch_id", "left_semi")
+    visible = readings.distinct().join(committed_batches(manifest), "batch_id", "left_semi")
     return visible.select(*readings.columns)
 
 

@@ -20,8 +20,8 @@ from synthgrid.tables import PATH_COLUMNS, READINGS_COLUMNS
 
 
 def readings_dedup(readings: DataFrame) -> DataFrame:
-    """One row per ``reading_id``, values unchanged (copies are identical)."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per ``reading_id``, values unchanged (copies are identical, so a hash distinct suffices)."""
+    return readings.distinct()
 
 
 READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM readings"
