@@ -37,14 +37,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where two branches of a plan must see exactly the same rows in the
-    same partitions (sampled range bounds, generated keys) even if an executor
-    is lost and a stage is recomputed.
+    This cuts the lineage: every later use reads the same rows, even if an
+    executor is lost and a stage is recomputed.  Parquet keeps the data
+    columnar (later scans read only the columns they need) and gives the
+    planner real size statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:

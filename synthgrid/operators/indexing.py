@@ -1,15 +1,16 @@
 """Gap-free row numbering without a single-partition window.
 
 ``Window.orderBy(...)`` with no partitioning moves every row into one task.
-Instead, rows are range-partitioned on the requested order, sorted within each
-partition and checkpointed to the shared checkpoint folder, so that the
-sampled range bounds, and therefore every row's partition and position, are
-fixed even if a stage is recomputed after an executor loss.  A tiny
+Instead, rows are range-partitioned on the requested order and sorted within
+each partition; in the same job each row records its partition and its
+position inside the partition (``monotonically_increasing_id`` holds the
+partition id in its upper 31 bits and the position in the lower 33), and the
+rows are written as a Parquet table in the shared checkpoint folder.  The
+sampled range bounds are thus used exactly once, and every later read sees
+the same partitions and positions even after an executor loss.  A tiny
 per-partition count (one number per partition) gives each partition its
-offset; a row's index is its partition offset plus its position inside the
-partition, read from ``monotonically_increasing_id`` (partition id in the
-upper 31 bits, position in the lower 33 bits).  After the range shuffle no
-further exchange is needed.
+offset; a row's index is its partition offset plus its position.  After the
+range shuffle no further exchange is needed.
 """
 
 from __future__ import annotations
@@ -35,28 +36,26 @@ def _num_partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def sorted_checkpoint(df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order_by``, then checkpoint it reliably."""
+    """Range-partition and sort ``df``, tag each row with ``(_part, _pos)`` and materialise it."""
     order = _order_columns(order_by)
     ranged = df.repartitionByRange(_num_partitions(df, partitions), *order).sortWithinPartitions(*order)
-    return reliable_checkpoint(ranged)
+    raw_id = F.monotonically_increasing_id()
+    tagged = ranged.select(
+        F.shiftright(raw_id, _POSITION_BITS).alias("_part"),
+        raw_id.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+        *[F.col(f"`{c}`") for c in df.columns],
+    )
+    return reliable_checkpoint(tagged)
 
 
-def index_sorted(ranged: DataFrame, name: str = "ix") -> tuple[DataFrame, int]:
-    """Number the rows of a checkpointed, range-sorted frame 0..N-1.
+def index_sorted(tagged: DataFrame, name: str = "ix") -> tuple[DataFrame, int]:
+    """Number the rows of a frame made by :func:`sorted_checkpoint` 0..N-1.
 
     Returns the frame with ``name`` as its first column and the row count N.
     """
-    raw_id = F.monotonically_increasing_id()
-    tagged = ranged.select(
-        F.shiftright(raw_id, _POSITION_BITS).alias("_part"),
-        (raw_id.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))).alias("_pos"),
-        *[F.col(f"`{c}`") for c in ranged.columns],
-    )
+    columns = [c for c in tagged.columns if c not in ("_part", "_pos")]
     # One small row per non-empty partition reaches the driver.
-    counts = {
-        r["_part"]: r["n"]
-        for r in ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    counts = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):
         offsets.append(running)
@@ -64,10 +63,7 @@ def index_sorted(ranged: DataFrame, name: str = "ix") -> tuple[DataFrame, int]:
     if not offsets:
         offsets = [0]
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part").cast("int") + 1)
-    indexed = tagged.select(
-        (offset + F.col("_pos")).alias(name),
-        *[F.col(f"`{c}`") for c in ranged.columns],
-    )
+    indexed = tagged.select((offset + F.col("_pos")).alias(name), *[F.col(f"`{c}`") for c in columns])
     return indexed, running
 
 
