@@ -706,3 +706,19 @@ READINGS_DAY_SLICE_SQL = _readings_day_slice_sql()
 LOCATION_DIMENSION_SQL = dimensions.location_dimension_sql(DIMENSION_ROWS, SEED)
 METER_DIMENSION_SQL = dimensions.meter_dimension_sql(DIMENSION_ROWS, SEED)
 METER_DIMENSION_SAMPLED_SQL = dimensions.meter_dimension_sampled_sql(DIMENSION_ROWS, SEED)
+
+
+def location_meter_coverage_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each final location path with its probability and number of registered meters."""
+    return quality.location_meter_coverage(_register(spark, d), _geo(spark, d))
+
+
+LOCATION_METER_COVERAGE_SQL = f"""
+WITH p AS ({HIERARCHY_PATHS_SQL}),
+m AS (SELECT region, district, city, postcode, premise_id, loc_id, count(*) AS meters
+      FROM (SELECT DISTINCT * FROM meter_register) GROUP BY ALL)
+SELECT p.region, p.district, p.city, p.postcode, p.premise_id, p.loc_id, p.probability,
+       coalesce(m.meters, 0)::BIGINT AS meters
+FROM p LEFT JOIN m ON p.region = m.region AND p.district = m.district AND p.city = m.city
+ AND p.postcode = m.postcode AND p.premise_id = m.premise_id AND p.loc_id = m.loc_id
+"""

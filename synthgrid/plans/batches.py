@@ -172,3 +172,12 @@ SELECT feed_id, mark, last_batch_id, batches::BIGINT AS batches,
                 AND TRY_CAST(txt AS TIMESTAMP) = mark, false) AS mark_ok
 FROM t
 """
+
+
+# Final state of the per-feed mark stream once every reading has been consumed.
+FEED_MARKS_SQL = """
+WITH f AS (SELECT batch_id, min(feed_id) AS feed_id FROM batch_manifest GROUP BY 1),
+r AS (SELECT DISTINCT reading_id, batch_id, read_dttm FROM readings WHERE read_dttm IS NOT NULL)
+SELECT f.feed_id, max(r.read_dttm) AS latest_read, count(DISTINCT r.reading_id) AS readings
+FROM r JOIN f ON r.batch_id = f.batch_id GROUP BY 1
+"""

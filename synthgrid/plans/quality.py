@@ -143,3 +143,18 @@ UNION ALL
 SELECT reading_id, 'bad_value' FROM r
   WHERE NOT regexp_full_match(coalesce(reg_reading, ''), '[0-9]+\.[0-9]{6}')
 """
+
+
+def location_meter_coverage(register: DataFrame, declarations: DataFrame) -> DataFrame:
+    """Every final location path with its draw probability and its registered meters (zero included).
+
+    Meters are counted per exact path after one row per meter_id; the register
+    is aggregated per path before it meets the (one row per path) path table,
+    so a crowded location costs no more than any other.
+    """
+    per_path = distinct_meters(register, *PATH_COLUMNS).groupBy(*PATH_COLUMNS).agg(
+        F.count(F.lit(1)).alias("meters"))
+    paths = hierarchy_paths(declarations)
+    joined = paths.join(per_path, PATH_COLUMNS, "left")
+    return joined.select(*PATH_COLUMNS, "probability",
+                         F.coalesce("meters", F.lit(0)).cast("bigint").alias("meters"))

@@ -50,6 +50,7 @@ CASES = {
     "late_readings": (jobs.late_readings_job, batches.LATE_READINGS_SQL),
     "batch_reconciliation": (jobs.batch_reconciliation_job, batches.BATCH_RECONCILIATION_SQL),
     "manifest_chain_check": (jobs.manifest_chain_check_job, batches.MANIFEST_CHAIN_CHECK_SQL),
+    "location_meter_coverage": (jobs.location_meter_coverage_job, jobs.LOCATION_METER_COVERAGE_SQL),
 }
 
 ORDERED = {"first_n"}

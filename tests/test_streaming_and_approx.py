@@ -59,3 +59,78 @@ def test_heavy_meters_and_quantiles(spark):
     for p, est in [(0.5, q.q50), (0.9, q.q90), (0.99, q.q99)]:
         rank = sum(1 for v in values if v <= est)
         assert abs(rank - p * n) <= 0.01 * n
+
+
+def test_hourly_counts_stream_closes_hours_and_drops_late_rows(spark, scratch):
+    root = os.path.join(scratch, f"hourly-{uuid.uuid4().hex[:8]}")
+    src, sink, ck = f"{root}/landing", f"{root}/sink", f"{root}/ck"
+
+    def rows(spec):
+        return spark.createDataFrame(
+            [(rid, 1, t, "c", m, 1, "1.000000", "AC", "CUMT", None) for rid, m, t in spec], READINGS_SCHEMA)
+
+    base = dt.datetime(2026, 2, 1)
+    first = [(i, "A", base + dt.timedelta(minutes=10 * i)) for i in range(12)]  # two hours of meter A
+    first += [(100, "B", base), (100, "B", base)]  # a copy of one reading
+    rows(first).write.mode("append").parquet(src)
+    streaming_jobs.meter_hourly_counts_stream(spark, src, sink, ck, delay="1 hour")
+    # Much later readings move the watermark; one reading for a long-closed hour arrives late.
+    later = [(200, "A", base + dt.timedelta(days=2)), (201, "A", base + dt.timedelta(days=3)),
+             (202, "B", base + dt.timedelta(minutes=5))]
+    rows(later).write.mode("append").parquet(src)
+    streaming_jobs.meter_hourly_counts_stream(spark, src, sink, ck, delay="1 hour")
+    got = {(r.mtr_id_nbr, r.hour): r.readings for r in spark.read.parquet(sink).collect()}
+    assert got[("A", base)] == 6 and got[("A", base + dt.timedelta(hours=1))] == 6
+    assert got[("B", base)] == 1
+    assert ("A", base + dt.timedelta(days=2)) in got
+
+
+def test_profile_resynthesis_keeps_the_mixes(spark):
+    from synthgrid.plans import resynthesis
+
+    n = 6000
+    src = spark.range(n).select(
+        F.col("id").alias("reading_id"), (F.col("id") % 3).alias("batch_id"),
+        (F.lit(dt.datetime(2026, 1, 1)) + F.expr("make_interval(0, 0, 0, 0, cast(id % 24 as int))"))
+        .cast("timestamp_ntz").alias("read_dttm"),
+        F.lit("cfg").alias("mtr_config_id"),
+        F.when(F.col("id") % 4 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("m"), (F.col("id") % 50).cast("string")))
+        .alias("mtr_id_nbr"),
+        F.lit(1).alias("read_seq"),
+        F.when(F.col("id") % 10 == 0, F.lit("NaN")).otherwise(F.lit("100.000000")).alias("reg_reading"),
+        F.when(F.col("id") % 5 == 0, F.lit("ES")).otherwise(F.lit("AC")).alias("read_type_flg"),
+        F.lit("CUMT").alias("uom_cd"), F.lit(None).cast("string").alias("reader_rem_cd"),
+    )
+    out = resynthesis.reading_profile_resynthesis(spark, src, None, n=n, seed=4)
+    assert out.columns == READINGS_SCHEMA.fieldNames() and out.count() == n
+    shares = {r.mtr_id_nbr: r["count"] / n for r in out.groupBy("mtr_id_nbr").count().collect()}
+    assert abs(shares["HOT"] - 0.25) < 5 * (0.25 * 0.75 / n) ** 0.5
+    es = out.where(F.col("read_type_flg") == "ES").count() / n
+    assert abs(es - 0.2) < 5 * (0.2 * 0.8 / n) ** 0.5
+    bad = out.where(F.col("reg_reading") == "NaN").count() / n
+    assert abs(bad - 0.1) < 5 * (0.1 * 0.9 / n) ** 0.5
+
+
+def test_rate_resynthesis_follows_each_meter(spark):
+    from synthgrid.plans import resynthesis
+
+    # Meter HOT reads 40 times a day at 06:xx; meter COLD once a day at 18:xx, over 30 days.
+    rows = []
+    rid = 0
+    for day in range(30):
+        for k in range(40):
+            rows.append((rid, 1, dt.datetime(2026, 1, 1 + day, 6, k), "c", "HOT", 1, "1.000000", "AC", "CUMT", None))
+            rid += 1
+        rows.append((rid, 1, dt.datetime(2026, 1, 1 + day, 18, 0), "c", "COLD", 1, "1.000000", "AC", "CUMT", None))
+        rid += 1
+    readings = spark.createDataFrame(rows, READINGS_SCHEMA)
+    register = spark.createDataFrame([("HOT",), ("COLD",)], "meter_id_nbr string")
+    out = resynthesis.meter_rate_resynthesis(spark, readings, register, start=dt.datetime(2026, 3, 1),
+                                             end=dt.datetime(2026, 3, 11), seed=2)
+    counts = {r.mtr_id_nbr: r["count"] for r in out.groupBy("mtr_id_nbr").count().collect()}
+    # The observed span is 29.5 days, so the learned rates are 1200/29.5 and 30/29.5 per day.
+    assert abs(counts["HOT"] - 1200 / 29.5 * 10) <= 1 and abs(counts["COLD"] - 30 / 29.5 * 10) <= 1
+    hours = {(r.mtr_id_nbr, r.h) for r in out.select("mtr_id_nbr", F.hour("read_dttm").alias("h")).distinct().collect()}
+    assert hours == {("HOT", 6), ("COLD", 18)}
+    assert out.where((F.col("read_dttm") < F.lit(dt.datetime(2026, 3, 1))) |
+                     (F.col("read_dttm") >= F.lit(dt.datetime(2026, 3, 11)))).count() == 0
