@@ -517,30 +517,37 @@ def manifest_high_water_mark_job(spark: SparkSession, d: str) -> DataFrame:
 
 # --- generation pipelines ------------------------------------------------------------
 
-DIMENSION_ROWS = 1000
+# Dimension jobs draw as many paths and meters as the register has rows, so
+# their work grows with the tables.
+DIMENSION_ROWS_SQL = "(SELECT count(*) FROM meter_register)"
+
+
+def _dimension_rows(spark: SparkSession, d: str) -> int:
+    return _register(spark, d).count()
+
 SLICE_DAY = _dt.date(2026, 1, 15)
 
 
 def location_dimension_job(spark: SparkSession, d: str) -> DataFrame:
-    """Draw 1,000 paths, keep the distinct ones with attributes, write one CSV; return it."""
-    return dimensions.location_dimension(spark, _geo(spark, d), DIMENSION_ROWS, seed=SEED,
+    """Draw one path per register row, keep the distinct ones with attributes, write one CSV; return it."""
+    return dimensions.location_dimension(spark, _geo(spark, d), _dimension_rows(spark, d), seed=SEED,
                                          path=fresh_output_path(spark, "location_dimension"))
 
 
 def _written_locations(spark: SparkSession, d: str) -> DataFrame:
-    return dimensions.location_dimension(spark, _geo(spark, d), DIMENSION_ROWS, seed=SEED,
+    return dimensions.location_dimension(spark, _geo(spark, d), _dimension_rows(spark, d), seed=SEED,
                                          path=fresh_output_path(spark, "locations"))
 
 
 def meter_dimension_job(spark: SparkSession, d: str) -> DataFrame:
-    """1,000 meters numbered by identifier, zipped with the written location table."""
-    return dimensions.meter_dimension(spark, _written_locations(spark, d), DIMENSION_ROWS, seed=SEED,
+    """One meter per register row, numbered by identifier, zipped with the written location table."""
+    return dimensions.meter_dimension(spark, _written_locations(spark, d), _dimension_rows(spark, d), seed=SEED,
                                       path=fresh_output_path(spark, "meter_dimension"))
 
 
 def meter_dimension_sampled_job(spark: SparkSession, d: str) -> DataFrame:
-    """1,000 meters, each with a location row drawn uniformly from the written location table."""
-    return dimensions.meter_dimension_sampled(spark, _written_locations(spark, d), DIMENSION_ROWS, seed=SEED,
+    """One meter per register row, each with a location row drawn uniformly from the written location table."""
+    return dimensions.meter_dimension_sampled(spark, _written_locations(spark, d), _dimension_rows(spark, d), seed=SEED,
                                               path=fresh_output_path(spark, "meter_dimension_sampled"))
 
 
@@ -548,7 +555,7 @@ def dimension_build_job(spark: SparkSession, d: str) -> DataFrame:
     """Location and meter tables built and written in one run; returns the meter table."""
 
     root = fresh_output_path(spark, "dimension_build")
-    return dimensions.dimension_build(spark, _geo(spark, d), DIMENSION_ROWS, seed=SEED,
+    return dimensions.dimension_build(spark, _geo(spark, d), _dimension_rows(spark, d), seed=SEED,
                                       location_path=f"{root}/location", meter_path=f"{root}/meter")
 
 
@@ -560,7 +567,6 @@ def readings_day_slice_job(spark: SparkSession, d: str) -> DataFrame:
 # --- incremental batches and folders ----------------------------------------------------
 
 FEED_ID = 1
-BATCH_ROWS = 1000
 BATCH_LENGTH = _dt.timedelta(days=7)
 
 
@@ -573,13 +579,13 @@ def _working_ledger(spark: SparkSession, d: str, name: str) -> tuple[str, str]:
 
 
 def incremental_readings_batch_job(spark: SparkSession, d: str) -> DataFrame:
-    """Feed 1's next batch: 1,000 readings from its last committed end over the following 7 days."""
+    """Feed 1's next batch: one reading per register row, from its last committed end over the next 7 days."""
 
     manifest_path, data_root = _working_ledger(spark, d, "incremental_readings_batch")
     mark = incremental.mark_of(incremental.read_manifest(spark, manifest_path), FEED_ID)
     return incremental.incremental_readings_batch(
         spark, _register(spark, d), manifest_path, data_root, feed_id=FEED_ID, end=mark + BATCH_LENGTH,
-        rows=BATCH_ROWS, seed=SEED)
+        rows=_register(spark, d).count(), seed=SEED)
 
 
 def incremental_batch_retry_job(spark: SparkSession, d: str) -> DataFrame:
@@ -588,7 +594,7 @@ def incremental_batch_retry_job(spark: SparkSession, d: str) -> DataFrame:
     manifest_path, data_root = _working_ledger(spark, d, "incremental_batch_retry")
     register = _register(spark, d)
     mark = incremental.mark_of(incremental.read_manifest(spark, manifest_path), FEED_ID)
-    args = dict(feed_id=FEED_ID, end=mark + BATCH_LENGTH, rows=BATCH_ROWS, seed=SEED)
+    args = dict(feed_id=FEED_ID, end=mark + BATCH_LENGTH, rows=register.count(), seed=SEED)
     incremental.incremental_readings_batch(spark, register, manifest_path, data_root, commit=False, **args)
     rerun = incremental.incremental_readings_batch(spark, register, manifest_path, data_root, **args)
     batch_id = rerun.select("batch_id").first()["batch_id"]
@@ -596,13 +602,14 @@ def incremental_batch_retry_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def readings_backfill_job(spark: SparkSession, d: str) -> DataFrame:
-    """Weekly batches of 500 readings from 2026-01-01 to 2026-04-01 into an empty ledger."""
+    """Weekly batches (one reading per register row each) from 2026-01-01 to 2026-04-01 into an empty ledger."""
 
     root = fresh_output_path(spark, "readings_backfill")
     incremental.init_manifest(spark, f"{root}/manifest")
     start, end = READING_WINDOW
     return incremental.readings_backfill(spark, _register(spark, d), f"{root}/manifest", f"{root}/readings",
-                                         feed_id=FEED_ID, start=start, end=end, window=BATCH_LENGTH, rows=500,
+                                         feed_id=FEED_ID, start=start, end=end, window=BATCH_LENGTH,
+                                         rows=_register(spark, d).count(),
                                          seed=SEED)
 
 
@@ -703,9 +710,9 @@ ORDER BY r.read_dttm, r.id, {", ".join(f"m.{c} NULLS FIRST" for c in ENRICH_TIEB
 READINGS_DAY_SLICE_SQL = _readings_day_slice_sql()
 
 
-LOCATION_DIMENSION_SQL = dimensions.location_dimension_sql(DIMENSION_ROWS, SEED)
-METER_DIMENSION_SQL = dimensions.meter_dimension_sql(DIMENSION_ROWS, SEED)
-METER_DIMENSION_SAMPLED_SQL = dimensions.meter_dimension_sampled_sql(DIMENSION_ROWS, SEED)
+LOCATION_DIMENSION_SQL = dimensions.location_dimension_sql(DIMENSION_ROWS_SQL, SEED)
+METER_DIMENSION_SQL = dimensions.meter_dimension_sql(DIMENSION_ROWS_SQL, SEED)
+METER_DIMENSION_SAMPLED_SQL = dimensions.meter_dimension_sampled_sql(DIMENSION_ROWS_SQL, SEED)
 
 
 def location_meter_coverage_job(spark: SparkSession, d: str) -> DataFrame:

@@ -141,7 +141,7 @@ def dimension_build(spark: SparkSession, declarations: DataFrame, n: int, *, see
     return meter_dimension(spark, locations, n, seed=seed, path=meter_path)
 
 
-def _location_sql(n: int, seed: int) -> str:
+def _location_sql(n: int | str, seed: int) -> str:
     edges = """SELECT level, parent, children[i] AS child, i - 1 AS ordinal, len(children) AS fanout
 FROM (SELECT * FROM geo_declarations g WHERE decl_order = (SELECT max(decl_order) FROM geo_declarations h
       WHERE h.level = g.level AND h.parent = g.parent)), range(1, len(children) + 1) t(i)"""
@@ -163,7 +163,7 @@ SELECT {sq.string(seed, 'geo_type', 'pk', 8)} AS geo_type, {sq.string(seed, 'geo
 FROM k"""
 
 
-def _meters_sql(n: int, seed: int) -> str:
+def _meters_sql(n: int | str, seed: int) -> str:
     return f"""
 SELECT row_number() OVER (ORDER BY meter_id_nbr) AS meter_id, meter_id_nbr, meter_sr_cd, badge_nbr FROM (
   SELECT {sq.string(seed, 'meter.meter_id_nbr', 'range', 30)} AS meter_id_nbr,
@@ -172,12 +172,12 @@ SELECT row_number() OVER (ORDER BY meter_id_nbr) AS meter_id, meter_id_nbr, mete
   FROM range({n}))"""
 
 
-def location_dimension_sql(n: int, seed: int) -> str:
-    """DuckDB SQL for :func:`location_rows` over the ``geo_declarations`` view."""
+def location_dimension_sql(n: int | str, seed: int) -> str:
+    """DuckDB SQL for :func:`location_rows` over the ``geo_declarations`` view (n: number or SQL)."""
     return _location_sql(n, seed)
 
 
-def meter_dimension_sql(n: int, seed: int) -> str:
+def meter_dimension_sql(n: int | str, seed: int) -> str:
     """DuckDB SQL for :func:`meter_dimension_rows` paired with the locations of the same n and seed."""
     order = ", ".join(PATH_COLUMNS)
     return f"""
@@ -188,7 +188,7 @@ SELECT m.meter_id, m.meter_id_nbr, m.meter_sr_cd, m.badge_nbr, {", ".join("li."
 FROM m JOIN li ON li.i = m.meter_id"""
 
 
-def meter_dimension_sampled_sql(n: int, seed: int) -> str:
+def meter_dimension_sampled_sql(n: int | str, seed: int) -> str:
     """DuckDB SQL for :func:`meter_dimension_sampled_rows` with the locations of the same n and seed."""
     order = ", ".join(PATH_COLUMNS)
     return f"""
