@@ -1,6 +1,6 @@
 """The keyed draws of :mod:`synthgrid.functions.draws` written as DuckDB SQL text.
 
-Used by the reference SQL that tests run next to the Spark jobs: the same
+Used by the expected-result SQL that tests run next to the Spark jobs: the same
 ``(seed, tag, key)`` gives the same value in both engines.
 """
 

@@ -5,7 +5,7 @@ Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 default parameters documented on the job.  Jobs that write files put them
 under a fresh folder below :func:`synthgrid.config.output_root`.
 
-Reference SQL constants (DuckDB dialect, tables as views under their names)
+Expected-result SQL constants (DuckDB dialect, tables as views under their names)
 state what several jobs compute; tests compare the jobs with them.
 """
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same rows as DuckDB running it."""
+"""Every job that has expected-result SQL must return the same rows as DuckDB running it."""
 
 import pytest
 
@@ -58,7 +58,7 @@ ORDERED = {"first_n"}
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_result_sql(spark, folder, name):
     job, sql = CASES[name]
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck(d), sql, ordered=name in ORDERED)
@@ -81,7 +81,7 @@ MORE_CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(MORE_CASES))
-def test_written_and_ordered_jobs_match_reference_sql(spark, folder, name):
+def test_written_and_ordered_jobs_match_expected_result_sql(spark, folder, name):
     job, sql = MORE_CASES[name]
     d = data_dir(folder)
     ordered = name in {"readings_day_slice"}
