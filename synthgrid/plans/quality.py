@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from synthgrid.config import fresh_output_path
 from synthgrid.functions.text import SP_ID_PATTERN, is_valid_register_value, register_value
 from synthgrid.operators.hierarchy import hierarchy_paths
+from synthgrid.operators.relational import skew_safe_join
 from synthgrid.plans.analytics import distinct_meters, distinct_readings
 from synthgrid.tables import PATH_COLUMNS, READINGS_COLUMNS
 
@@ -105,7 +106,7 @@ def readings_checks(readings: DataFrame, register: DataFrame) -> tuple[DataFrame
     """Split readings into clean rows (decimal value) and ``(reading_id, reason)`` failures."""
     r = readings_dedup(readings)
     ids = register.select(F.col("meter_id_nbr").alias("_id")).distinct().withColumn("_known", F.lit(True))
-    checked = r.join(ids, r["mtr_id_nbr"] == ids["_id"], "left")
+    checked = skew_safe_join(r, ids, "mtr_id_nbr", "_id", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("mtr_id_nbr").isNull(), F.lit("null_meter")),
         F.when(F.col("mtr_id_nbr").isNotNull() & F.col("_known").isNull(), F.lit("unknown_meter")),
