@@ -134,3 +134,18 @@ def test_rate_resynthesis_follows_each_meter(spark):
     assert hours == {("HOT", 6), ("COLD", 18)}
     assert out.where((F.col("read_dttm") < F.lit(dt.datetime(2026, 3, 1))) |
                      (F.col("read_dttm") >= F.lit(dt.datetime(2026, 3, 11)))).count() == 0
+
+
+def test_distinct_meters_by_region_within_five_percent(spark):
+    from compare import duck
+    from conftest import data_dir
+    from synthgrid.tables import load
+
+    d = data_dir("sf0.01")
+    got = {r.region: r.meters_estimate for r in approx.approx_distinct_meters_by_region(
+        load(spark, d, "readings"), load(spark, d, "meter_register")).collect()}
+    exact = dict(duck(d).execute("""
+        SELECT m.region, count(DISTINCT r.mtr_id_nbr) FROM readings r
+        JOIN meter_register m ON r.mtr_id_nbr = m.meter_id_nbr GROUP BY 1""").fetchall())
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
