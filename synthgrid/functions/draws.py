@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from decimal import Decimal
-from typing import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -160,9 +158,3 @@ def _to_dt(value) -> _dt.datetime:
     if isinstance(value, _dt.date):
         return _dt.datetime(value.year, value.month, value.day)
     return _dt.datetime.fromisoformat(str(value))
-
-
-def pick_index(seed: int, tag: str, key: Sequence[Column] | Column, size: Column | int) -> Column:
-    """Uniform 0-based position below ``size``."""
-    keys = list(key) if isinstance(key, (list, tuple)) else [key]
-    return F.pmod(keyed_draw(seed, tag, *keys), _as_col(size).cast("bigint"))

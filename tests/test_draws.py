@@ -105,3 +105,15 @@ def test_generate_table_sizes(spark):
     assert empty.count() == 0 and empty.columns == ["row_id", "code"]
     with pytest.raises(ValueError):
         generate.generate_table(spark, -1, specs, seed=1)
+
+
+def test_letters_and_caller_alphabets(spark):
+    rows = spark.range(2000).select(
+        draws.draw_string(8, "l", F.col("id"), 20, draws.LETTERS).alias("l"),
+        draws.draw_string(8, "c", F.col("id"), 5, "xyz").alias("c"),
+        draws.draw_string(8, "one", F.col("id"), 3, "q").alias("q"),
+    ).collect()
+    assert all(len(r.l) == 20 and r.l.isalpha() and r.l.isascii() for r in rows)
+    assert all(set(r.c) <= set("xyz") and len(r.c) == 5 for r in rows)
+    assert {r.q for r in rows} == {"qqq"}
+    assert len({c for r in rows for c in r.l}) == 52
