@@ -121,17 +121,20 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: in
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                   *, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   *, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_ROWS,
+                   hot: list | None = None) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` so that no task receives all rows of a hot key.
 
     Rows of the fact's hot keys join a broadcast of only those keys'
     dimension rows (checked against ``HOT_BROADCAST_ROWS``); all other rows
     take an ordinary shuffle or broadcast join.  Supports inner, left,
     left_semi and left_anti joins; the result equals ``fact.join(dim, ...)``.
+    ``hot`` may pass keys found beforehand (for example on a cheaper input).
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(fact, fact_key, share, min_rows)
+    if hot is None:
+        hot = hot_keys(fact, fact_key, share, min_rows)
     if not hot:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     hot_dim = dim.where(F.col(dim_key).isin(hot))

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthgrid.config import fresh_output_path
+from synthgrid.config import fresh_output_path, reliable_checkpoint
 from synthgrid.functions.text import SP_ID_PATTERN, is_valid_register_value, register_value
 from synthgrid.operators.hierarchy import hierarchy_paths
-from synthgrid.operators.relational import skew_safe_join
+from synthgrid.operators.relational import hot_keys, skew_safe_join
 from synthgrid.plans.analytics import distinct_meters, distinct_readings
 from synthgrid.tables import PATH_COLUMNS, READINGS_COLUMNS
 
@@ -86,7 +86,8 @@ def register_checks(register: DataFrame, declarations: DataFrame) -> tuple[DataF
         F.when(F.col("_shared").isNotNull(), F.lit("shared_meter_id_nbr")),
         F.when(~F.coalesce(F.col("sp_id").rlike(SP_ID_PATTERN), F.lit(False)), F.lit("bad_sp_id")),
     ))
-    flagged = checked.select(*meters.columns, reasons.alias("_reasons"))
+    # Both outputs come from one materialised check, so the work is done once.
+    flagged = reliable_checkpoint(checked.select(*meters.columns, reasons.alias("_reasons")))
     clean = flagged.where(F.size("_reasons") == 0).select(*meters.columns)
     quarantine = flagged.select("meter_id", F.explode("_reasons").alias("reason"))
     return clean, quarantine
@@ -106,14 +107,16 @@ def readings_checks(readings: DataFrame, register: DataFrame) -> tuple[DataFrame
     """Split readings into clean rows (decimal value) and ``(reading_id, reason)`` failures."""
     r = readings_dedup(readings)
     ids = register.select(F.col("meter_id_nbr").alias("_id")).distinct().withColumn("_known", F.lit(True))
-    checked = skew_safe_join(r, ids, "mtr_id_nbr", "_id", "left")
+    # Hot identifiers are found on the raw key column; copies do not change which keys are hot.
+    checked = skew_safe_join(r, ids, "mtr_id_nbr", "_id", "left", hot=hot_keys(readings, "mtr_id_nbr"))
     reasons = F.array_compact(F.array(
         F.when(F.col("mtr_id_nbr").isNull(), F.lit("null_meter")),
         F.when(F.col("mtr_id_nbr").isNotNull() & F.col("_known").isNull(), F.lit("unknown_meter")),
         F.when(F.col("read_dttm").isNull(), F.lit("null_time")),
         F.when(~is_valid_register_value(F.col("reg_reading")), F.lit("bad_value")),
     ))
-    flagged = checked.select(*READINGS_COLUMNS, reasons.alias("_reasons"))
+    # Both outputs come from one materialised check, so the work is done once.
+    flagged = reliable_checkpoint(checked.select(*READINGS_COLUMNS, reasons.alias("_reasons")))
     clean = flagged.where(F.size("_reasons") == 0).select(
         *[register_value(F.col(c)).alias(c) if c == "reg_reading" else F.col(c) for c in READINGS_COLUMNS]
     )
