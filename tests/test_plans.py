@@ -29,3 +29,9 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(jobs.hourly_reading_counts_job(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<reading_id:bigint,read_dttm:timestamp_ntz,mtr_id_nbr:string>" in plan \
         or "ReadSchema: struct<reading_id:bigint,mtr_id_nbr:string,read_dttm:timestamp_ntz>" in plan
+
+
+def test_first_n_pushes_its_filter_and_keeps_a_top_k(spark):
+    plan = _plan(jobs.first_n_job(spark, data_dir("sf0.001")))
+    assert "IsNotNull(read_dttm)" in plan.split("PushedFilters:")[1].split("]")[0]
+    assert "TakeOrderedAndProject" in plan
