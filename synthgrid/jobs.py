@@ -104,7 +104,8 @@ def location_id_collisions_job(spark: SparkSession, d: str) -> DataFrame:
 
 LOCATION_ID_COLLISIONS_SQL = f"""
 WITH p AS ({HIERARCHY_PATHS_SQL})
-SELECT loc_id, count(*) AS paths, sum(probability) AS probability, count(DISTINCT premise_id) AS premises
+SELECT loc_id, count(*) AS paths, list_reduce(list_prepend(0.0, list_sort(list(probability))), lambda a, b: a + b)
+       AS probability, count(DISTINCT premise_id) AS premises
 FROM p GROUP BY 1 HAVING count(*) >= 2
 """
 

@@ -112,17 +112,23 @@ def reachable_nodes(declarations: DataFrame) -> DataFrame:
 
 
 def location_id_collisions(declarations: DataFrame) -> DataFrame:
-    """Location ids that end two or more distinct paths, with their paths' total probability."""
+    """Location ids that end two or more distinct paths, with their paths' total probability.
+
+    The list of probabilities per id is bounded by the paths ending there.
+    """
     return (
         hierarchy_paths(declarations)
         .groupBy("loc_id")
         .agg(
             F.count(F.lit(1)).alias("paths"),
-            F.sum("probability").alias("probability"),
+            F.array_sort(F.collect_list("probability")).alias("_ps"),
             F.count_distinct("premise_id").alias("premises"),
         )
         .where(F.col("paths") >= 2)
-        .select("loc_id", F.col("paths").cast("bigint"), "probability", F.col("premises").cast("bigint"))
+        # Summed smallest first, a fixed order, so the result does not depend on the data layout.
+        .select("loc_id", F.col("paths").cast("bigint"),
+                F.aggregate("_ps", F.lit(0.0), lambda acc, p: acc + p).alias("probability"),
+                F.col("premises").cast("bigint"))
     )
 
 
