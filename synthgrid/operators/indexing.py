@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from synthgrid.config import reliable_checkpoint
 
 _POSITION_BITS = 33
+# Up to this many partition offsets travel inside the expression; more go as a broadcast table.
+INLINE_OFFSETS = 4096
 
 
 def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
@@ -62,8 +64,15 @@ def index_sorted(tagged: DataFrame, name: str = "ix") -> tuple[DataFrame, int]:
         running += counts.get(part, 0)
     if not offsets:
         offsets = [0]
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part").cast("int") + 1)
-    indexed = tagged.select((offset + F.col("_pos")).alias(name), *[F.col(f"`{c}`") for c in columns])
+    if len(offsets) <= INLINE_OFFSETS:
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part").cast("int") + 1)
+        indexed = tagged.select((offset + F.col("_pos")).alias(name), *[F.col(f"`{c}`") for c in columns])
+        return indexed, running
+    # Many partitions: ship the offsets (one row per partition) as a broadcast table instead.
+    table = F.broadcast(tagged.sparkSession.createDataFrame(
+        list(enumerate(offsets)), "_part long, _offset long"))
+    indexed = tagged.join(table, "_part").select(
+        (F.col("_offset") + F.col("_pos")).alias(name), *[F.col(f"`{c}`") for c in columns])
     return indexed, running
 
 

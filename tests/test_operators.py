@@ -131,3 +131,10 @@ def test_skew_safe_join_equals_plain_join(spark, how):
     got = relational.skew_safe_join(fact, dim, "k", "key", how, share=0.1, min_rows=10)
     plain = fact.join(dim, fact["k"] == dim["key"], how)
     assert relational.hot_keys(fact, "k", 0.1, 10) and sorted(got.collect()) == sorted(plain.collect())
+
+
+def test_row_index_with_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "INLINE_OFFSETS", 2)
+    df = spark.range(500).select(((F.col("id") * 37) % 500).alias("k"))
+    got = indexing.row_index(df, ["k"], "ix", partitions=9).orderBy("ix").collect()
+    assert [(r.ix, r.k) for r in got] == [(i, i) for i in range(500)]
