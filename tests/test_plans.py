@@ -35,3 +35,18 @@ def test_first_n_pushes_its_filter_and_keeps_a_top_k(spark):
     plan = _plan(jobs.first_n_job(spark, data_dir("sf0.001")))
     assert "IsNotNull(read_dttm)" in plan.split("PushedFilters:")[1].split("]")[0]
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.hourly_reading_counts_job, jobs.readings_per_meter_daily_job,
+                                 jobs.reading_gaps_job, jobs.late_readings_job, jobs.synth_timestamp_column_job],
+                         ids=lambda j: j.__name__)
+def test_reports_ignore_the_session_time_zone(spark, job):
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(job(spark, data_dir("odd")).collect(), key=str)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        eastern = sorted(job(spark, data_dir("odd")).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert utc == eastern
