@@ -33,6 +33,7 @@ def readings_order() -> list:
     """The readings' total order: read_dttm ascending with nulls first, then reading_id."""
     return [F.col("read_dttm").asc_nulls_first(), F.col("reading_id").asc()]
 
+
 READING_WINDOW = (_dt.datetime(2026, 1, 1), _dt.datetime(2026, 4, 1))
 
 

@@ -55,18 +55,43 @@ def _require_files(df: DataFrame, folder: str, pattern: str) -> DataFrame:
     return df
 
 
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+
 def csv_scan_inferred(spark: SparkSession, folder: str, *, pattern: str = "*.csv",
                       widen: Sequence[str] = ()) -> DataFrame:
     """Read the CSV files directly inside ``folder`` with a header and inferred types.
 
-    Inference runs over all records.  Integer columns become ``int`` (or
-    ``bigint``) and lose leading zeros, as a plain inferred read does; columns
-    named in ``widen`` are cast to ``bigint`` afterwards (a 64-bit key).
-    Subfolders and files not matching ``pattern`` are ignored.
+    Inference looks at all records in one aggregation pass: a column whose
+    non-null values are all integers becomes ``int`` when every value fits 32
+    bits, else ``bigint`` (when all fit 64 bits); every other column stays
+    text.  Integer columns lose leading zeros, as a plain inferred read does;
+    an empty field is null.  Columns named in ``widen`` are cast to ``bigint``
+    afterwards (a 64-bit key).  Subfolders and files not matching ``pattern``
+    are ignored.
     """
-    df = _reader(spark, inferSchema="true", pathGlobFilter=pattern).csv(folder)
-    _require_files(df, folder, pattern)
-    return df.select(*[F.col(c).cast("bigint").alias(c) if c in widen else F.col(c) for c in df.columns])
+    raw = _reader(spark, pathGlobFilter=pattern).csv(folder)
+    _require_files(raw, folder, pattern)
+    checks = []
+    for i, c in enumerate(raw.columns):
+        col = F.col(f"`{c}`")
+        checks += [
+            F.count(col).alias(f"n{i}"),
+            F.bool_and(col.isNull() | col.rlike(INTEGER_TEXT)).alias(f"int{i}"),
+            F.bool_and(col.isNull() | col.try_cast("int").isNotNull()).alias(f"i32_{i}"),
+            F.bool_and(col.isNull() | col.try_cast("bigint").isNotNull()).alias(f"i64_{i}"),
+        ]
+    found = raw.agg(*checks).first()
+    columns = []
+    for i, c in enumerate(raw.columns):
+        col = F.col(f"`{c}`")
+        kind = "string"
+        if found[f"n{i}"] and found[f"int{i}"]:
+            kind = "int" if found[f"i32_{i}"] else "bigint" if found[f"i64_{i}"] else "string"
+        if c in widen and kind != "string":
+            kind = "bigint"
+        columns.append(col.cast(kind).alias(c) if kind != "string" else col)
+    return raw.select(*columns)
 
 
 def csv_scan_directory(spark: SparkSession, folder: str, schema: T.StructType | str, *,
