@@ -68,3 +68,11 @@ def test_day_slice_readings(spark):
     again = readings.readings_day_slice(spark, register.repartition(3), day, seed=3, n=2000).collect()
     assert again == rows
     assert out.where(F.col("read_seq") != 1).count() == 0
+
+
+def test_meter_dimension_with_nothing_to_pair(spark):
+    locs = dimensions.location_rows(spark, _declarations(spark), 50, seed=2)
+    assert dimensions.meter_dimension_rows(spark, locs, 0, seed=2).count() == 0
+    assert dimensions.meter_dimension_rows(spark, locs.limit(0), 10, seed=2).count() == 0
+    with pytest.raises(ValueError):
+        dimensions.meter_dimension_rows(spark, locs, -1, seed=2)
