@@ -19,6 +19,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from synthgrid.config import reliable_checkpoint
 
@@ -130,3 +131,28 @@ def value_pool(
     columns = list(dict.fromkeys([value, *order_by]))
     pool, size = row_index_with_count(df.select(*columns), order_by, "ix", partitions=partitions)
     return pool.select("ix", F.col(value).alias("value")), size
+
+
+def surrogate_key_by_prefix(df: DataFrame, key: str, name: str = "key", *, prefix: int = 2) -> DataFrame:
+    """Number rows 1..n in binary order of a unique, evenly spread text ``key``.
+
+    For keys such as generated identifiers, the first ``prefix`` characters
+    are a deterministic bucket that follows the order: a small count per
+    bucket gives each bucket its offset, and ``row_number`` runs within each
+    bucket only.  Nothing is sampled or materialised, so a recomputed stage
+    gives the same numbers.  Keys must be unique and not concentrated on a few
+    prefixes (each bucket is numbered by one task).
+    """
+    bucket = F.substring(F.col(key), 1, prefix)
+    counts = [(r["_b"], r["n"]) for r in df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    # Buckets sort in binary (UTF-8 byte) order, as Spark compares strings.
+    counts.sort(key=lambda item: (item[0] is None, (item[0] or "").encode("utf-8")))
+    offsets, running = [], 0
+    for b, n in counts:
+        offsets.append((b, running))
+        running += n
+    table = F.broadcast(df.sparkSession.createDataFrame(offsets, "_b string, _offset long"))
+    within = Window.partitionBy("_b").orderBy(F.col(key))
+    numbered = df.withColumn("_b", bucket).join(table, "_b").withColumn(
+        name, F.col("_offset") + F.row_number().over(within))
+    return numbered.select(name, *[F.col(f"`{c}`") for c in df.columns])

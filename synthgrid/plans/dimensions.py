@@ -72,9 +72,14 @@ def meter_rows(spark: SparkSession, n: int, *, seed: int) -> DataFrame:
 
 
 def numbered_meters(spark: SparkSession, n: int, *, seed: int) -> DataFrame:
-    """Meters numbered ``meter_id`` = 1..n in binary identifier order."""
+    """Meters numbered ``meter_id`` = 1..n in binary identifier order.
+
+    Generated identifiers are uniform over 62 characters, so their first two
+    characters are an even, order-preserving bucket: no sampling and no
+    materialised copy are needed.
+    """
     meters = meter_rows(spark, n, seed=seed).drop("row_id")
-    return indexing.surrogate_key(meters, ["meter_id_nbr"], "meter_id")
+    return indexing.surrogate_key_by_prefix(meters, "meter_id_nbr", "meter_id")
 
 
 def meter_dimension_rows(spark: SparkSession, locations: DataFrame, n: int, *, seed: int,
@@ -92,7 +97,7 @@ def meter_dimension_rows(spark: SparkSession, locations: DataFrame, n: int, *, s
     meters = meter_rows(spark, n, seed=seed).drop("row_id")
     if keep < n and keep <= TOP_K_LIMIT:
         meters = meters.orderBy("meter_id_nbr").limit(keep)
-    numbered = indexing.surrogate_key(meters, ["meter_id_nbr"], "meter_id")
+    numbered = indexing.surrogate_key_by_prefix(meters, "meter_id_nbr", "meter_id")
     paired = numbered.where(F.col("meter_id") <= keep).withColumn("_zip_ix", F.col("meter_id") - 1).join(
         locs, "_zip_ix", "inner")
     return paired.select(*REGISTER_COLUMNS)

@@ -138,3 +138,12 @@ def test_row_index_with_many_partitions(spark, monkeypatch):
     df = spark.range(500).select(((F.col("id") * 37) % 500).alias("k"))
     got = indexing.row_index(df, ["k"], "ix", partitions=9).orderBy("ix").collect()
     assert [(r.ix, r.k) for r in got] == [(i, i) for i in range(500)]
+
+
+def test_prefix_surrogate_key_matches_the_general_one(spark):
+    from synthgrid.functions import draws
+
+    ids = spark.range(5000).select(draws.draw_string(4, "id", F.col("id"), 12).alias("v")).distinct()
+    a = {r.v: r.k for r in indexing.surrogate_key_by_prefix(ids, "v", "k").collect()}
+    b = {r.v: r.k for r in indexing.surrogate_key(ids, ["v"], "k").collect()}
+    assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
