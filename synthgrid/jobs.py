@@ -731,3 +731,40 @@ SELECT p.region, p.district, p.city, p.postcode, p.premise_id, p.loc_id, p.proba
 FROM p LEFT JOIN m ON p.region = m.region AND p.district = m.district AND p.city = m.city
  AND p.postcode = m.postcode AND p.premise_id = m.premise_id AND p.loc_id = m.loc_id
 """
+
+
+def _next_batch_sql() -> str:
+    key = "(CAST(b.batch_id AS VARCHAR) || '-' || CAST(g.range AS VARCHAR))"
+    lo, hi = "111111111111111", "1000000000000000"
+    span = int(BATCH_LENGTH.total_seconds())
+    return f"""
+WITH b AS (SELECT (SELECT max(batch_id) FROM batch_manifest) + 1 AS batch_id,
+                  (SELECT max(window_end) FROM batch_manifest WHERE feed_id = {FEED_ID} AND status = 'committed') AS mark),
+p AS (SELECT row_number() OVER (ORDER BY meter_id_nbr) - 1 AS ix, meter_id_nbr FROM meter_register),
+g AS (SELECT range FROM range((SELECT count(*) FROM meter_register))),
+r AS (SELECT b.batch_id, {key} AS k, b.mark FROM b, g)
+SELECT r.batch_id,
+       r.mark + to_seconds({sq.draw(SEED, 'read_dttm', 'r.k')} % {span}) AS read_dttm,
+       {sq.string(SEED, 'mtr_config_id', 'r.k', 10)} AS mtr_config_id,
+       p.meter_id_nbr AS mtr_id_nbr,
+       CAST(1 AS INTEGER) AS read_seq,
+       {sq.decimal(SEED, 'reg_reading', 'r.k', lo, hi)} AS reg_reading,
+       {sq.string(SEED, 'read_type_flg', 'r.k', 2)} AS read_type_flg,
+       {sq.string(SEED, 'uom_cd', 'r.k', 4)} AS uom_cd,
+       {sq.string(SEED, 'reader_rem_cd', 'r.k', 4)} AS reader_rem_cd
+FROM r JOIN p ON p.ix = {sq.draw(SEED, 'mtr_id_nbr', 'r.k')} % (SELECT count(*) FROM meter_register)
+"""
+
+
+INCREMENTAL_READINGS_BATCH_SQL = _next_batch_sql()
+
+_BACKFILL_WINDOWS = len(incremental.backfill_windows(*READING_WINDOW, BATCH_LENGTH))
+READINGS_BACKFILL_SQL = f"""
+WITH w AS (SELECT i, TIMESTAMP '{READING_WINDOW[0].isoformat(sep=' ')}'
+                     + to_days(CAST({BATCH_LENGTH.days} * i AS INTEGER)) AS s
+           FROM range(0, {_BACKFILL_WINDOWS}) t(i))
+SELECT i + 1 AS batch_id, s AS window_start,
+       least(s + to_days({BATCH_LENGTH.days}), TIMESTAMP '{READING_WINDOW[1].isoformat(sep=' ')}') AS window_end,
+       (SELECT count(*) FROM meter_register) AS row_count, CAST({SEED} AS BIGINT) AS seed
+FROM w
+"""

@@ -76,6 +76,9 @@ MORE_CASES = {
     "meter_dimension": (jobs.meter_dimension_job, jobs.METER_DIMENSION_SQL),
     "meter_dimension_sampled": (jobs.meter_dimension_sampled_job, jobs.METER_DIMENSION_SAMPLED_SQL),
     "dimension_build": (jobs.dimension_build_job, jobs.METER_DIMENSION_SQL),
+    "incremental_readings_batch": (jobs.incremental_readings_batch_job, jobs.INCREMENTAL_READINGS_BATCH_SQL),
+    "incremental_batch_retry": (jobs.incremental_batch_retry_job, jobs.INCREMENTAL_READINGS_BATCH_SQL),
+    "readings_backfill": (jobs.readings_backfill_job, jobs.READINGS_BACKFILL_SQL),
 }
 
 
