@@ -768,3 +768,50 @@ SELECT i + 1 AS batch_id, s AS window_start,
        (SELECT count(*) FROM meter_register) AS row_count, CAST({SEED} AS BIGINT) AS seed
 FROM w
 """
+
+
+# The records of the .csv files directly inside meter_data/, parsed from the
+# export lines: header line skipped, a trailing carriage return dropped, fields
+# split by CSV quoting, an unquoted empty field null, a quoted one kept exactly.
+EXPORT_RECORDS_SQL = r"""
+WITH l AS (
+  SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS line FROM meter_exports
+  WHERE regexp_full_match(file_path, 'meter_data/[^/._][^/]*\.csv') AND line_no > 1),
+f AS (SELECT file_path, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM l),
+v AS (SELECT file_path, line_no, list_transform(raw, lambda x: CASE
+        WHEN x = '' THEN NULL
+        WHEN starts_with(x, '"') THEN replace(x[2:length(x) - 1], '""', '"')
+        ELSE x END) AS x FROM f)
+SELECT CAST(x[1] AS BIGINT) AS meter_id, x[2] AS meter_id_nbr, x[3] AS meter_sr_cd, x[4] AS badge_nbr,
+       x[5] AS geo_type, x[6] AS geo_value, x[7] AS sp_id, x[8] AS region, x[9] AS district, x[10] AS city,
+       x[11] AS postcode, x[12] AS premise_id, x[13] AS loc_id
+FROM v
+"""
+
+
+def _meter_readings_sql() -> str:
+    dt_start, dt_end = _dt.datetime(2026, 4, 1), _dt.datetime(2026, 4, 8)
+    lo, hi = "111111111111111", "1000000000000000"
+    cols = {
+        "read_dttm": sq.timestamp(SEED, "read_dttm", "g.range", dt_start, dt_end),
+        "mtr_config_id": sq.string(SEED, "mtr_config_id", "g.range", 10),
+        "read_seq": "CAST(1 AS INTEGER)",
+        "reg_reading": sq.decimal(SEED, "reg_reading", "g.range", lo, hi),
+        "read_type_flg": sq.string(SEED, "read_type_flg", "g.range", 2),
+        "uom_cd": sq.string(SEED, "uom_cd", "g.range", 4),
+        "reader_rem_cd": sq.string(SEED, "reader_rem_cd", "g.range", 4),
+    }
+    generated = ", ".join(f"{v} AS {k}" for k, v in cols.items())
+    meter_cols = ", ".join(f"m.{c}" for c in ENRICH_TIEBREAK)
+    return f"""
+WITH m AS ({EXPORT_RECORDS_SQL}),
+p AS (SELECT row_number() OVER (ORDER BY meter_id_nbr) - 1 AS ix, meter_id_nbr FROM m),
+g AS (SELECT range FROM range(4000)),
+r AS (SELECT {generated}, {sq.draw(SEED, 'mtr_id_nbr', 'g.range')} % (SELECT count(*) FROM m) AS ix FROM g)
+SELECT r.read_dttm, r.mtr_config_id, r.read_seq, r.reg_reading, r.read_type_flg, r.uom_cd, r.reader_rem_cd,
+       {meter_cols}
+FROM r JOIN p ON p.ix = r.ix JOIN m ON m.meter_id_nbr = p.meter_id_nbr
+"""
+
+
+METER_READINGS_SQL = _meter_readings_sql()
