@@ -815,3 +815,14 @@ FROM r JOIN p ON p.ix = r.ix JOIN m ON m.meter_id_nbr = p.meter_id_nbr
 
 
 METER_READINGS_SQL = _meter_readings_sql()
+
+# The inferred read of the export files: header names, integer columns as numbers
+# (codes lose leading zeros), and any empty field, quoted or not, as null.
+CSV_SCAN_INFERRED_SQL = f"""
+SELECT meter_id AS Meter_ID, nullif(meter_id_nbr, '') AS Meter_Id_Nbr, nullif(meter_sr_cd, '') AS Meter_Sr_Cd,
+       nullif(badge_nbr, '') AS Badge_Nbr, nullif(geo_type, '') AS Geo_Type, nullif(geo_value, '') AS Geo_Value,
+       CAST(sp_id AS INTEGER) AS Sp_Id, nullif(region, '') AS Region, nullif(district, '') AS District,
+       nullif(city, '') AS City, CAST(postcode AS INTEGER) AS PostCode, nullif(premise_id, '') AS Premise_ID,
+       nullif(loc_id, '') AS Loc_ID
+FROM ({EXPORT_RECORDS_SQL})
+"""

@@ -149,3 +149,19 @@ def test_distinct_meters_by_region_within_five_percent(spark):
         JOIN meter_register m ON r.mtr_id_nbr = m.meter_id_nbr GROUP BY 1""").fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_sample_keeps_copies_together_and_about_one_percent(spark):
+    from conftest import data_dir
+    from synthgrid import jobs
+    from synthgrid.tables import load
+
+    d = data_dir("sf0.1")
+    sample = jobs.sample_readings_job(spark, d)
+    n = load(spark, d, "readings").select("reading_id").distinct().count()
+    kept = sample.select("reading_id").distinct().count()
+    assert abs(kept - 0.01 * n) <= 5 * (n * 0.01 * 0.99) ** 0.5
+    copies = load(spark, d, "readings").groupBy("reading_id").agg(F.count(F.lit(1)).alias("all_copies"))
+    kept_copies = sample.groupBy("reading_id").agg(F.count(F.lit(1)).alias("kept_copies"))
+    joined = kept_copies.join(copies, "reading_id")
+    assert joined.where(F.col("kept_copies") != F.col("all_copies")).count() == 0
