@@ -124,3 +124,17 @@ def test_backfill_chain_retry_and_resume(spark, scratch):
     with pytest.raises(ValueError):
         incremental.incremental_readings_batch(spark, _register(spark), manifest, data, feed_id=1,
                                                end=dt.datetime(2026, 1, 27), rows=1, seed=1)
+
+
+def test_sharded_sink_range_mode_keeps_order_across_files(spark, scratch):
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("reading_id"))
+    path = _scratch(scratch, "ranged")
+    csv_io.csv_sink_sharded(df, path, files=3, order_by=[F.col("reading_id")], exact=False)
+    files = sorted(glob.glob(os.path.join(path, "part-*.csv")))
+    assert 1 <= len(files) <= 3
+    sequence = []
+    for f in files:
+        lines = open(f, encoding="utf-8").read().splitlines()
+        assert lines[0] == "reading_id"
+        sequence += [int(x) for x in lines[1:]]
+    assert sequence == list(range(5000))
