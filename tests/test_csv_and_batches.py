@@ -138,3 +138,15 @@ def test_sharded_sink_range_mode_keeps_order_across_files(spark, scratch):
         assert lines[0] == "reading_id"
         sequence += [int(x) for x in lines[1:]]
     assert sequence == list(range(5000))
+
+
+def test_single_file_sink_overwrites(spark, scratch):
+    path = _scratch(scratch, "overwrite")
+    first = spark.createDataFrame([(i, "a") for i in range(30)], "meter_id long, v string").repartition(4)
+    csv_io.csv_sink_single(first, path, ["meter_id"])
+    second = spark.createDataFrame([(i, "b") for i in range(5)], "meter_id long, v string")
+    csv_io.csv_sink_single(second, path, ["meter_id"])
+    files = glob.glob(os.path.join(path, "*.csv"))
+    assert len(files) == 1
+    back = csv_io.read_csv_folder(spark, path, "meter_id long, v string").collect()
+    assert [(r.meter_id, r.v) for r in back] == [(i, "b") for i in range(5)]
