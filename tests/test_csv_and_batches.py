@@ -150,3 +150,21 @@ def test_single_file_sink_overwrites(spark, scratch):
     assert len(files) == 1
     back = csv_io.read_csv_folder(spark, path, "meter_id long, v string").collect()
     assert [(r.meter_id, r.v) for r in back] == [(i, "b") for i in range(5)]
+
+
+def test_batch_folders_one_per_committed_batch(spark, scratch):
+    from conftest import data_dir
+    from synthgrid.tables import load
+
+    d = data_dir("odd")
+    root = _scratch(scratch, "folders")
+    report = incremental.readings_batch_folders(spark, load(spark, d, "readings"), load(spark, d, "batch_manifest"),
+                                                root).collect()
+    folders = sorted(int(name.split("=")[1]) for name in os.listdir(root) if name.startswith("batch_id="))
+    committed = sorted(r.batch_id for r in load(spark, d, "batch_manifest").where(F.col("status") == "committed")
+                       .select("batch_id").distinct().collect()
+                       if r.batch_id in {x.batch_id for x in load(spark, d, "readings").select("batch_id").distinct().collect()})
+    assert folders == sorted(r.batch_id for r in report) == committed
+    # Writing again replaces the folders rather than adding copies.
+    incremental.readings_batch_folders(spark, load(spark, d, "readings"), load(spark, d, "batch_manifest"), root)
+    assert spark.read.parquet(root).count() == sum(r.row_count for r in report)
