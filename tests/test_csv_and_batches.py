@@ -168,3 +168,25 @@ def test_batch_folders_one_per_committed_batch(spark, scratch):
     # Writing again replaces the folders rather than adding copies.
     incremental.readings_batch_folders(spark, load(spark, d, "readings"), load(spark, d, "batch_manifest"), root)
     assert spark.read.parquet(root).count() == sum(r.row_count for r in report)
+
+
+def test_chain_breaks_and_mark_text(spark):
+    from synthgrid.plans import batches
+    from synthgrid.tables import MANIFEST_SCHEMA
+
+    t = dt.datetime
+    # Made-up ledger: feed 1 has a gap then an overlap; feed 2's last mark text is not ISO.
+    rows = [
+        (1, 1, 1, t(2026, 1, 1), t(2026, 1, 8), 10, 1, 7, "committed", "2026-01-08T00:00", t(2026, 1, 8)),
+        (2, 1, 1, t(2026, 1, 9), t(2026, 1, 15), 10, 1, 7, "committed", "2026-01-15T00:00:00 \n", t(2026, 1, 15)),
+        (3, 1, 1, t(2026, 1, 14), t(2026, 1, 20), 10, 1, 7, "failed", None, t(2026, 1, 20)),
+        (3, 2, 1, t(2026, 1, 14), t(2026, 1, 20), 10, 1, 7, "committed", " 2026-01-20T00:00:00.000 ", t(2026, 1, 20)),
+        (4, 1, 2, t(2026, 1, 1), t(2026, 1, 8), 10, 1, 7, "committed", "2026-01-08", t(2026, 1, 8)),
+    ]
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    breaks = {(r.feed_id, r.batch_id): (r.prev_batch_id, r.gap_seconds)
+              for r in batches.manifest_chain_check(manifest).collect()}
+    assert breaks == {(1, 2): (1, 86400), (1, 3): (2, -86400)}
+    marks = {r.feed_id: (r.mark, r.last_batch_id, r.batches, r.mark_ok)
+             for r in batches.manifest_high_water_mark(manifest).collect()}
+    assert marks == {1: (t(2026, 1, 20), 3, 3, True), 2: (t(2026, 1, 8), 4, 1, False)}
