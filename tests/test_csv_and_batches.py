@@ -190,3 +190,29 @@ def test_chain_breaks_and_mark_text(spark):
     marks = {r.feed_id: (r.mark, r.last_batch_id, r.batches, r.mark_ok)
              for r in batches.manifest_high_water_mark(manifest).collect()}
     assert marks == {1: (t(2026, 1, 20), 3, 3, True), 2: (t(2026, 1, 8), 4, 1, False)}
+
+
+def test_reading_reasons_on_built_rows(spark):
+    from synthgrid.plans import quality
+
+    t = dt.datetime(2026, 1, 2)
+    # Made-up readings, one per kind of fault, and a copy of a clean one.
+    rows = [
+        (1, 1, t, "c", "M1", 1, "123.000001", "AC", "CUMT", None),
+        (1, 1, t, "c", "M1", 1, "123.000001", "AC", "CUMT", None),
+        (2, 1, t, "c", None, 1, "1.000000", "AC", "CUMT", None),
+        (3, 1, t, "c", "M1 ", 1, "1.000000", "AC", "CUMT", None),
+        (4, 1, None, "c", "M1", 1, "1.000000", "AC", "CUMT", None),
+        (5, 1, t, "c", "M1", 1, "1.00000", "AC", "CUMT", None),
+        (6, 1, None, "c", None, 1, "1,000000", "AC", "CUMT", None),
+        (7, 1, t, "c", "M1", 1, "123.000000\n", "AC", "CUMT", None),
+        (8, 1, t, "c", "M1", 1, "-1.000000", "AC", "CUMT", None),
+    ]
+    readings = spark.createDataFrame(rows, READINGS_SCHEMA)
+    register = spark.createDataFrame([(1, "M1")], "meter_id long, meter_id_nbr string")
+    clean, quarantine = quality.readings_checks(readings, register)
+    reasons = sorted((r.reading_id, r.reason) for r in quarantine.collect())
+    assert reasons == [(2, "null_meter"), (3, "unknown_meter"), (4, "null_time"), (5, "bad_value"),
+                       (6, "bad_value"), (6, "null_meter"), (6, "null_time"), (7, "bad_value"), (8, "bad_value")]
+    kept = clean.collect()
+    assert [r.reading_id for r in kept] == [1] and str(kept[0].reg_reading) == "123.000001"
