@@ -216,3 +216,28 @@ def test_reading_reasons_on_built_rows(spark):
                        (6, "bad_value"), (6, "null_meter"), (6, "null_time"), (7, "bad_value"), (8, "bad_value")]
     kept = clean.collect()
     assert [r.reading_id for r in kept] == [1] and str(kept[0].reg_reading) == "123.000001"
+
+
+def test_register_reasons_on_built_rows(spark):
+    from synthgrid.plans import quality
+    from synthgrid.tables import REGISTER_COLUMNS
+    from test_operators import _declarations
+
+    good = ["A", "A", "C2", "P2", "R2", "L3"]
+    # Made-up meters: a valid one (repeated), a city with a trailing space, a null premise,
+    # two meters sharing an identifier, and a service point code outside 0-3.
+    rows = [
+        (1, "N1", "s", "b", "g", "v", "0123", *good),
+        (1, "N1", "s", "b", "g", "v", "0123", *good),
+        (2, "N2", "s", "b", "g", "v", "0123", "A", "A", "C2 ", "P2", "R2", "L3"),
+        (3, "N3", "s", "b", "g", "v", "3210", "A", "A", "C2", "P2", None, "L3"),
+        (4, "N4", "s", "b", "g", "v", "0123", *good),
+        (5, "N4", "s", "b", "g", "v", "0124", *good),
+    ]
+    register = spark.createDataFrame(rows, ", ".join(
+        f"{c} {'bigint' if c == 'meter_id' else 'string'}" for c in REGISTER_COLUMNS))
+    clean, quarantine = quality.register_checks(register, _declarations(spark))
+    assert sorted((r.meter_id, r.reason) for r in quarantine.collect()) == [
+        (2, "invalid_path"), (3, "invalid_path"), (4, "shared_meter_id_nbr"), (5, "bad_sp_id"),
+        (5, "shared_meter_id_nbr")]
+    assert [r.meter_id for r in clean.collect()] == [1]
