@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthgrid.llm import line_dedup, simhash
+from synthgrid.llm import line_dedup, repeats, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,11 @@ def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def long_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 400-byte passages that occur more than once in the corpus."""
+    docs = _table(spark, tables_dir, "documents")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
