@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthgrid.llm import line_dedup, repeats, simhash
+from synthgrid.llm import language, line_dedup, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,23 @@ def long_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", language.held_out(F.col("doc_id")))
+    return language.with_language(docs, docs.where("not held_out")).select(
+        "doc_id", "held_out", "language.lang_pred", "language.score"
+    )
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, learned from labelled documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    docs = docs.withColumn("held_out", language.held_out(F.col("doc_id")))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    machine = quality.learn(docs.where("not held_out").join(labels, "doc_id"))
+    return quality.with_quality(docs, machine).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )
