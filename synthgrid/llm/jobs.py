@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthgrid.llm import language, line_dedup, quality, repeats, simhash
+from synthgrid.llm import language, line_dedup, lm_scoring, mixing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,15 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.with_quality(docs, machine).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
     )
+
+
+def lm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a network trained on all documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lm_scoring.with_likelihood(docs, lm_scoring.learn(docs)).select("doc_id", "likelihood.*")
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's raked weight, its probability to be drawn, and whether it is."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
+    return mixing.mix(docs).select("doc_id", "source", "lang", "mix.*")
