@@ -52,7 +52,7 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
     docs = docs.withColumn("held_out", language.held_out(F.col("doc_id")))
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    machine = quality.learn(docs.where("not held_out").join(labels, "doc_id"))
+    machine = quality.learn(docs.where("not held_out"), labels)
     return quality.with_quality(docs, machine).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
     )

@@ -156,15 +156,21 @@ def _feature_column():
     return features
 
 
-def learn(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Machine:
-    """Fits on at most ``rows`` rows of ``labelled(doc_id, text, n_chars, label)``, chosen by a hash of doc_id.
+def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Machine:
+    """Fits on at most ``rows`` labelled rows of ``docs(doc_id, text, n_chars)``, chosen by a hash of doc_id.
 
-    Each row brings at most ``N_FEATURES`` numbers to the driver, however long its text.
+    ``labels(doc_id, label)`` are joined to the ids alone, and the chosen ones, at most ``rows``, are
+    broadcast to the texts.  Each brings at most ``N_FEATURES`` numbers to the driver, however long its text.
     """
-    known = labelled.where("label is not null")
-    chosen = known.select("doc_id", F.xxhash64("doc_id").alias("_order")).orderBy("_order", "doc_id").limit(rows)
+    chosen = (
+        docs.select("doc_id")
+        .join(labels.where("label is not null").select("doc_id", "label").dropDuplicates(["doc_id"]), "doc_id")
+        .distinct()
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(rows)
+    )
     sample = (
-        known.join(chosen.select("doc_id").distinct(), "doc_id")
+        docs.join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", _feature_column()(F.col("text").cast("string"), F.col("n_chars").cast("double")).alias("f"))
         .select("doc_id", "label", "f.index", "f.value")
         .toArrow()
