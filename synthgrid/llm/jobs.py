@@ -7,7 +7,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthgrid.llm import language, line_dedup, lm_scoring, mixing, quality, repeats, simhash
+from synthgrid.llm import (
+    edit_fingerprint,
+    language,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +79,19 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's raked weight, its probability to be drawn, and whether it is."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
     return mixing.mix(docs).select("doc_id", "source", "lang", "mix.*")
+
+
+def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def vector_top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors by inner product of every hundredth vector."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def edit_fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint beside that of its edited text and of the next document."""
+    return edit_fingerprint.with_edits(_table(spark, tables_dir, "documents"))
