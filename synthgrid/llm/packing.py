@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,13 @@ END_ID = 1
 #: Pieces that one shard holds on average.
 SHARD_PIECES = 32_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 12, 4
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+#: Byte-level vocabularies write each byte as a letter: printable Latin-1 as itself, the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(256 + i) for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
+}
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
 
@@ -37,34 +44,36 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {"": b""}
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
-        tokenize = self.tokenizer.model.tokenize
-        self.words.update((word, np.array([x.id for x in tokenize(word)], "<u4").tobytes()) for word in plain)
-        other = [word for word in words if word not in self.words]
-        if other:
-            found = self.tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
-            owner = np.array([-1 if x is None else x for x in found.word_ids], np.int64)
-            if (owner < 0).any():  # special tokens belong to no word
-                single = self.tokenizer.encode_batch(other, add_special_tokens=False)
-                self.words.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(other, single))
-                return
-            raw = np.array(found.ids, "<u4").tobytes()
-            cuts = (np.searchsorted(owner, np.arange(len(other) + 1)) * 4).tolist()
-            self.words.update((word, raw[a:b]) for word, a, b in zip(other, cuts, cuts[1:]))
+    def _learn(self, word: str) -> bytes:
+        """Ids of a word in lower case: its letters, then the marks that follow them, are merged apart."""
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem in self.words:
+            ids = self.words[stem] + (self.words.get(word[len(stem) :]) or self._learn_other(word[len(stem) :]))
+        elif stem.isalpha() and max(stem) < "\u0250":
+            raw = stem if stem.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, stem.encode()))
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(raw)]).tobytes()
+            if stem != word:
+                self.words[stem] = ids
+                ids += self.words.get(word[len(stem) :]) or self._learn_other(word[len(stem) :])
+        else:
+            return self._learn_other(word)
+        self.words[word] = ids
+        return ids
+
+    def _learn_other(self, word: str) -> bytes:
+        ids = self.words[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        if not ("<|" in text or "Σ" in text or "İ" in text):  # here lower case depends on more than the letter
-            text = text.lower()
-        words = text.replace("\n", " ").split(" ")
-        missing = {word for word in words if word not in self.words}
-        if missing:
-            if len(self.words) > _CACHED_WORDS:
-                self.words = {"": b""}
-                missing = set(words) - {""}
-            self._learn(sorted(missing))
-        return b"".join(map(self.words.__getitem__, words))
+        exact = "<|" in text or "Σ" in text or "İ" in text  # here lower case depends on more than the letter
+        words = (text if exact else text.lower()).replace("\n", " ").split(" ")
+        if len(self.words) > _CACHED_WORDS:
+            self.words = {"": b""}
+        known, learn = self.words, self._learn_other if exact else self._learn
+        for word in set(words).difference(known):
+            learn(word)
+        return b"".join(map(known.__getitem__, words))
 
 
 def _tokenizer(path: str) -> WordTokenizer:
