@@ -19,6 +19,7 @@ from synthgrid.config import reliable_checkpoint
 
 QUERY_ROWS, CANDIDATE_ROWS = 2048, 8192
 LEAF = 64
+BRANCHES = 16
 SHRINK = 0.6
 
 
@@ -42,8 +43,8 @@ def quantised(vector: Column, scale: int = 1024) -> Column:
 def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
     """A tree over ``points`` and the order in which its nodes hold them.
 
-    A node's children are centred on points further than the child radius from each other, and
-    every point lies within that radius of its own centre.
+    The centres of a node's children are chosen furthest first, until all its points lie within the child
+    radius of one or ``BRANCHES`` are found; each point goes to its nearest centre.
     """
     order = np.arange(len(points))
 
@@ -53,13 +54,14 @@ def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
         radius = float(away.max())
         if high - low <= LEAF or radius == 0:
             return Node(low, high, centre, radius, [])
-        owner, reach, centres = np.full(len(rows), -1), radius * SHRINK, []
-        while len(left := np.flatnonzero(owner < 0)):
-            seed = points[rows[left[0]]]
-            near = ((points[rows[left]] - seed) ** 2).sum(axis=1) <= reach * reach
-            near[0] = True
-            owner[left[near]] = len(centres)
-            centres.append(seed)
+        own, seed, centres = points[rows], int(away.argmax()), []
+        nearest, owner = np.full(len(rows), np.inf), np.zeros(len(rows), np.int64)
+        while len(centres) < BRANCHES and nearest[seed] > (radius * SHRINK) ** 2:
+            apart = ((own - own[seed]) ** 2).sum(axis=1)
+            owner[apart < nearest] = len(centres)
+            centres.append(own[seed])
+            nearest = np.minimum(nearest, apart)
+            seed = int(nearest.argmax())
         order[low:high] = rows[np.argsort(owner, kind="stable")]
         cuts = low + np.concatenate([[0], np.cumsum(np.bincount(owner))])
         return Node(low, high, centre, radius, [build(a, b, c) for a, b, c in zip(cuts.tolist(), cuts[1:].tolist(), centres)])
