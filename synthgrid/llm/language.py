@@ -20,6 +20,7 @@ from synthgrid.llm.blocks import text_blocks
 
 PROFILE_GRAMS = 300
 UNKNOWN = "und"
+_BLOCK_BYTES = 1 << 19  # a block's n-grams take about a hundred times as much memory
 _GRAM_BITS = np.uint64(40)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,7 +72,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         spoken = np.array([names.setdefault(x, len(names)) for x in batch.column(0).to_pylist()], np.int64)
-        for first, last, data, bounds in text_blocks(batch.column(1)):
+        for first, last, data, bounds in text_blocks(batch.column(1), _BLOCK_BYTES):
             more, seen = _gram_keys(data, bounds, spoken[first:last])
             keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, seen]), len(keys)).astype(np.int64)
@@ -144,7 +145,7 @@ def predict(profiles: Profiles) -> "callable":
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def language(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for _, _, data, bounds in text_blocks(texts):
+        for _, _, data, bounds in text_blocks(texts, _BLOCK_BYTES):
             if not profiles.languages:
                 names += [UNKNOWN] * (len(bounds) - 1)
                 scores.append(np.zeros(len(bounds) - 1))
