@@ -8,7 +8,6 @@ folder gets a scratch folder; on a cluster a missing setting is an error.
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.master.startswith("local"):
-        # A single-machine session may use a scratch folder; a cluster never does.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="synthgrid-checkpoints-"))
+        # A single-machine session may do without the setting; a cluster never does.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(posixpath.join(warehouse, "synthgrid-checkpoints"))
         return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
@@ -42,11 +42,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     This cuts the lineage: every later use reads the same rows, even if an
     executor is lost and a stage is recomputed.  Parquet keeps the data
     columnar (later scans read only the columns they need) and gives the
-    planner real size statistics.
+    planner real size statistics.  The table is deleted when the application ends.
     """
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
     df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)
 
 

@@ -531,8 +531,8 @@ SLICE_DAY = _dt.date(2026, 1, 15)
 
 
 def location_dimension_job(spark: SparkSession, d: str) -> DataFrame:
-    """Draw one path per register row, keep the distinct ones with attributes, write one CSV; return it."""
-    return dimensions.location_dimension(spark, _geo(spark, d), _dimension_rows(spark, d), seed=SEED,
+    """Draw 1,000 paths, keep the distinct ones with attributes, write one CSV; return it."""
+    return dimensions.location_dimension(spark, _geo(spark, d), seed=SEED,
                                          path=fresh_output_path(spark, "location_dimension"))
 
 
@@ -712,7 +712,7 @@ ORDER BY r.read_dttm, r.id, {", ".join(f"m.{c} NULLS FIRST" for c in ENRICH_TIEB
 READINGS_DAY_SLICE_SQL = _readings_day_slice_sql()
 
 
-LOCATION_DIMENSION_SQL = dimensions.location_dimension_sql(DIMENSION_ROWS_SQL, SEED)
+LOCATION_DIMENSION_SQL = dimensions.location_dimension_sql(1000, SEED)
 METER_DIMENSION_SQL = dimensions.meter_dimension_sql(DIMENSION_ROWS_SQL, SEED)
 METER_DIMENSION_SAMPLED_SQL = dimensions.meter_dimension_sampled_sql(DIMENSION_ROWS_SQL, SEED)
 

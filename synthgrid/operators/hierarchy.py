@@ -24,8 +24,6 @@ from synthgrid.functions.draws import keyed_draw
 from synthgrid.tables import PATH_COLUMNS
 
 LEAF_LEVEL = 5
-# Edge levels with at most this many rows are broadcast to every task.
-BROADCAST_EDGE_ROWS = 2_000_000
 
 
 def final_declarations(declarations: DataFrame) -> DataFrame:
@@ -52,14 +50,6 @@ def hierarchy_edges(declarations: DataFrame) -> DataFrame:
     ).select("level", "parent", "child", F.col("ordinal").cast("int"), F.col("fanout").cast("int"))
 
 
-def _edge_level_sizes(edges: DataFrame) -> dict[int, int]:
-    return {r["level"]: r["n"] for r in edges.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_EDGE_ROWS else df
-
-
 def _child_weights(edges: DataFrame) -> DataFrame:
     """Distinct children per list with the step probability (times listed / list length)."""
     return (
@@ -77,7 +67,6 @@ def hierarchy_paths(declarations: DataFrame) -> DataFrame:
     node without a (non-empty) final list are not output.
     """
     edges = hierarchy_edges(declarations)
-    sizes = _edge_level_sizes(edges)
     weights = _child_weights(edges)
     paths = weights.where(F.col("level") == 0).select(
         F.col("child").alias(PATH_COLUMNS[0]), F.col("step_p").alias("probability")
@@ -86,7 +75,6 @@ def hierarchy_paths(declarations: DataFrame) -> DataFrame:
         step = weights.where(F.col("level") == level).select(
             F.col("parent").alias("_parent"), F.col("child").alias(PATH_COLUMNS[level]), "step_p"
         )
-        step = _maybe_broadcast(step, sizes.get(level, 0))
         paths = paths.join(step, paths[PATH_COLUMNS[level - 1]] == step["_parent"], "inner").select(
             *PATH_COLUMNS[:level + 1], (F.col("probability") * F.col("step_p")).alias("probability")
         )
@@ -96,12 +84,10 @@ def hierarchy_paths(declarations: DataFrame) -> DataFrame:
 def reachable_nodes(declarations: DataFrame) -> DataFrame:
     """Nodes reachable from the level-0 list: ``(level, node)``, level of the list holding it."""
     edges = hierarchy_edges(declarations)
-    sizes = _edge_level_sizes(edges)
     reached = edges.where(F.col("level") == 0).select(F.lit(0).alias("level"), F.col("child").alias("node")).distinct()
     frontier = reached
     for level in range(1, LEAF_LEVEL + 1):
         step = edges.where(F.col("level") == level).select(F.col("parent").alias("_parent"), "child")
-        step = _maybe_broadcast(step, sizes.get(level, 0))
         frontier = (
             frontier.join(step, frontier["node"] == step["_parent"], "inner")
             .select(F.lit(level).alias("level"), F.col("child").alias("node"))
@@ -200,7 +186,6 @@ def sample_hierarchy(
     unique keys (the parent's fanout, then ``(parent, ordinal)``), never an
     expansion to all children.  Reaching a node with no final list raises.
     """
-    sizes = _edge_level_sizes(edges)
     out = df
     for level, name in enumerate(levels):
         level_edges = edges.where(F.col("level") == level)
@@ -208,8 +193,6 @@ def sample_hierarchy(
         picks = level_edges.select(
             F.col("parent").alias("_pp"), F.col("ordinal").alias("_po"), F.col("child").alias(name)
         )
-        fanouts = _maybe_broadcast(fanouts, sizes.get(level, 0))
-        picks = _maybe_broadcast(picks, sizes.get(level, 0))
         parent = F.lit("") if level == 0 else F.col(levels[level - 1])
         out = out.withColumn("_parent", parent)
         out = out.join(fanouts, out["_parent"] == fanouts["_fp"], "left").drop("_fp")

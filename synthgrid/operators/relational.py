@@ -46,10 +46,10 @@ def enrich_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
     The key comparison is exact: no trimming or case folding.  A fact row
     matching k dimension rows appears k times; null keys never match.  The
-    listed helper columns are dropped afterwards.  Hot fact keys are joined
-    apart (:func:`skew_safe_join`).
+    listed helper columns are dropped afterwards.  Adaptive execution broadcasts a
+    small dimension by its measured size and splits the partitions of hot keys.
     """
-    joined = skew_safe_join(fact, dim, fact_key, dim_key, "inner")
+    joined = fact.join(dim, fact[fact_key] == dim[dim_key], "inner")
     keep = [c for c in joined.columns if c not in set(drop)]
     return joined.select(*[_quoted(c) for c in keep])
 
@@ -96,53 +96,3 @@ def zip_by_position(left: DataFrame, right: DataFrame, *, left_order: Sequence[C
     b = row_index(right, right_order, "_zip_ix")
     joined = a.join(b, "_zip_ix", "inner")
     return joined.select(*[_quoted(c) for c in left.columns], *[_quoted(c) for c in right.columns])
-
-
-# A key holding at least this share of a side's rows, and at least HOT_KEY_ROWS
-# rows, is joined apart from the rest.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_ROWS = 1_000_000
-# Most dimension rows that may be broadcast for the hot keys.
-HOT_BROADCAST_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_ROWS) -> list:
-    """Non-null values of ``key`` that hold at least ``share`` of the rows and ``min_rows`` rows.
-
-    One partial aggregation over the key column; at most ``1/share`` values
-    can qualify, so the list that reaches the driver has a proven bound.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(share * total, min_rows)
-    return [r[key] for r in counts.where(F.col("_n") >= F.lit(threshold)).select(key).collect()]
-
-
-def skew_safe_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                   *, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_ROWS,
-                   hot: list | None = None) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` so that no task receives all rows of a hot key.
-
-    Rows of the fact's hot keys join a broadcast of only those keys'
-    dimension rows (checked against ``HOT_BROADCAST_ROWS``); all other rows
-    take an ordinary shuffle or broadcast join.  Supports inner, left,
-    left_semi and left_anti joins; the result equals ``fact.join(dim, ...)``.
-    ``hot`` may pass keys found beforehand (for example on a cheaper input).
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if hot is None:
-        hot = hot_keys(fact, fact_key, share, min_rows)
-    if not hot:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    hot_dim = dim.where(F.col(dim_key).isin(hot))
-    if hot_dim.count() > HOT_BROADCAST_ROWS:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    hot_fact = fact.where(F.col(fact_key).isin(hot))
-    cold_fact = fact.where(~F.col(fact_key).isin(hot) | F.col(fact_key).isNull())
-    cold_dim = dim.where(~F.col(dim_key).isin(hot) | F.col(dim_key).isNull())
-    hot_part = hot_fact.join(F.broadcast(hot_dim), hot_fact[fact_key] == hot_dim[dim_key], how)
-    cold_part = cold_fact.join(cold_dim, cold_fact[fact_key] == cold_dim[dim_key], how)
-    return hot_part.unionByName(cold_part)

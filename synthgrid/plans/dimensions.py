@@ -51,7 +51,7 @@ def location_rows(spark: SparkSession, declarations: DataFrame, n: int, *, seed:
     )
 
 
-def location_dimension(spark: SparkSession, declarations: DataFrame, n: int, *, seed: int, path: str) -> DataFrame:
+def location_dimension(spark: SparkSession, declarations: DataFrame, n: int = 1000, *, seed: int, path: str) -> DataFrame:
     """Write the location table as one CSV file with a header; return it as written."""
     rows = location_rows(spark, declarations, n, seed=seed)
     csv_io.csv_sink_single(rows, path, PATH_COLUMNS)

@@ -63,7 +63,8 @@ def generate_batches(spark: SparkSession, register: DataFrame, windows: Sequence
     for _, start, end in windows:
         draws.whole_seconds(start, end)
     if not windows or rows == 0:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(BATCH_COLUMNS, _BATCH_TYPES)))
+        return spark.createDataFrame(
+            [], ", ".join(["_row bigint", *(f"{c} {t}" for c, t in zip(BATCH_COLUMNS, _BATCH_TYPES))]))
     # One small row per batch; its size is the number of windows requested.
     window_table = F.broadcast(spark.createDataFrame(
         [(i, b, s, (e - s) // _dt.timedelta(seconds=1)) for i, (b, s, e) in enumerate(windows)],

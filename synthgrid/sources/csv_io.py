@@ -128,10 +128,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 def csv_sink_single(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
     """Overwrite ``path`` with one CSV part file, with header, rows in ``order_by`` order.
 
-    The sort is a parallel range sort; only the final file is written by a
-    single task, which concatenates the sorted ranges in order.
+    One task writes the file, so it also sorts, spilling to disk where needed.
     """
-    _writer(df.orderBy(*order_by).coalesce(1)).csv(path)
+    _writer(df.repartition(1).sortWithinPartitions(*order_by)).csv(path)
 
 
 def shard_sizes(total: int, files: int) -> list[int]:

@@ -21,10 +21,6 @@ from synthgrid.sources.csv_io import READ_OPTIONS, _NULL_SENTINEL
 from synthgrid.tables import ENRICH_COLUMNS, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_SCHEMA
 
 
-# Largest static register broadcast to every micro-batch of the enrichment stream.
-BROADCAST_REGISTER_ROWS = 5_000_000
-
-
 def _epoch_ntz() -> F.Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
@@ -60,10 +56,6 @@ def enrich_readings_stream(spark: SparkSession, source: str, register: DataFrame
     """Append each arriving reading once per matching register row (exact identifier) to ``sink``."""
     readings = reading_stream(spark, source, files_per_trigger=files_per_trigger)
     meters = register.select(*ENRICH_COLUMNS)
-    # Adaptive execution does not re-plan micro-batches, so a register proven
-    # small is broadcast explicitly: no shuffle on the (possibly hot) identifier.
-    if meters.count() <= BROADCAST_REGISTER_ROWS:
-        meters = F.broadcast(meters)
     joined = readings.join(meters, readings["mtr_id_nbr"] == meters["meter_id_nbr"], "inner")
     out = joined.select(*[c for c in READINGS_COLUMNS if c != "mtr_id_nbr"], *ENRICH_COLUMNS)
     _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)

@@ -118,19 +118,16 @@ def test_sample_hierarchy_valid_paths_and_dead_end(spark):
                                    hierarchy.hierarchy_edges(broken), key="k", seed=1).collect()
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_safe_join_equals_plain_join(spark, how):
-    # One key holds a third of the fact rows; another hot key has no dimension row; some keys are null.
+def test_enrich_join_with_a_hot_key(spark):
+    # One key holds a third of the fact rows; another has no dimension row; some keys are null.
     fact = spark.range(3000).select(
         F.col("id"),
-        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
-        .when(F.col("id") % 7 == 0, F.lit("LONE"))
-        .when(F.col("id") % 11 == 0, F.lit(None))
-        .otherwise(F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("k"))
-    dim = spark.createDataFrame([("HOT", 1), ("HOT", 2), ("k1", 3), ("k2", 4), (None, 5)], "key string, v int")
-    got = relational.skew_safe_join(fact, dim, "k", "key", how, share=0.1, min_rows=10)
-    plain = fact.join(dim, fact["k"] == dim["key"], how)
-    assert relational.hot_keys(fact, "k", 0.1, 10) and sorted(got.collect()) == sorted(plain.collect())
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 7 == 0, F.lit("LONE"))
+        .when(F.col("id") % 11 != 0, F.lit("k1")).alias("k"))
+    dim = spark.createDataFrame([("HOT", 1), ("HOT", 2), ("k1", 3), (None, 5)], "key string, v int")
+    got = relational.enrich_join(fact, dim, "k", "key").groupBy("k", "v").count().collect()
+    singles = sum(1 for i in range(3000) if i % 3 and i % 7 and i % 11)
+    assert sorted(map(tuple, got)) == [("HOT", 1, 1000), ("HOT", 2, 1000), ("k1", 3, singles)]
 
 
 def test_row_index_with_many_partitions(spark, monkeypatch):
