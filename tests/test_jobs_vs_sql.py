@@ -87,5 +87,5 @@ MORE_CASES = {
 def test_written_and_ordered_jobs_match_expected_result_sql(spark, folder, name):
     job, sql = MORE_CASES[name]
     d = data_dir(folder)
-    ordered = name in {"readings_day_slice"}
+    ordered = name in {"readings_day_slice", "global_sort"}
     assert_same_rows(job(spark, d), duck(d), sql, ordered=ordered)
