@@ -91,7 +91,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> D
         part = lines if low is None else lines.where(F.col("doc_id") >= low)
         part = part if high is None else part.where(F.col("doc_id") < high)
         runs.add(part.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("owner")))
-    frequent = runs.merged().where(F.col("docs") >= min_docs)
+    # Written first, so that the join can broadcast it or split the lines of a hot key.
+    frequent = reliable_checkpoint(runs.merged().where(F.col("docs") >= min_docs))
     return (
         lines.join(frequent, ["h1", "h2"])
         .where("doc_id <> owner")
