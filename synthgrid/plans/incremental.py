@@ -1,6 +1,7 @@
 """Incremental reading batches with a manifest (ledger) of committed windows.
 
-Recovery protocol (single writer per feed):
+Recovery protocol (single writer per feed; feeds may write at once, since each
+batch id is claimed for its feed before data is written):
 
 1. The start of the next window is the latest ``window_end`` among the
    feed's committed manifest rows (or an initial start).
@@ -10,8 +11,8 @@ Recovery protocol (single writer per feed):
 3. Only then is the committed manifest row appended.
 
 A run that stops between 2 and 3 leaves no committed row, so the next run
-finds the same start, assigns the same batch id (one above every id in the
-manifest) and, because every value is a keyed draw of ``(seed, batch_id,
+finds the same start, takes the same batch id (unless another feed has since
+committed a higher one) and, because every value is a keyed draw of ``(seed, batch_id,
 row)``, rewrites exactly the same rows.  Readers see only batches that have a
 committed row.
 
@@ -24,8 +25,10 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from synthgrid.functions import draws
 from synthgrid.operators import sampling
@@ -36,6 +39,10 @@ from synthgrid.tables import MANIFEST_SCHEMA
 BATCH_COLUMNS = ["batch_id", "read_dttm", "mtr_config_id", "mtr_id_nbr", "read_seq", "reg_reading",
                  "read_type_flg", "uom_cd", "reader_rem_cd"]
 
+# The manifest's columns, with room for batches of over 2**31 rows.
+LEDGER_SCHEMA = T.StructType([
+    T.StructField(f.name, T.LongType()) if f.name == "rows_per_file" else f for f in MANIFEST_SCHEMA])
+
 
 def mark_of(manifest: DataFrame, feed_id: int) -> _dt.datetime | None:
     """Latest committed ``window_end`` of a feed, or None if the feed has no committed row."""
@@ -50,6 +57,36 @@ def next_batch_id(manifest: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def claim_batch_ids(spark: SparkSession, manifest_path: str, feed_id: int, count: int) -> list[int]:
+    """``count`` ascending batch ids above every id in the manifest, which no other feed will take.
+
+    A claim is a small file beside the manifest, made only if absent (atomic on HDFS and local disks).  Claims that
+    the feed left when a run stopped are taken up again, so the next run rewrites the same batches.
+    """
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{manifest_path.rstrip('/')}-claims")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    batch_id, claimed = next_batch_id(read_manifest(spark, manifest_path)), []
+    while len(claimed) < count:
+        claim = jvm.org.apache.hadoop.fs.Path(folder, str(batch_id))
+        try:
+            out = files.create(claim, False)
+            out.writeLong(feed_id)
+            out.close()
+            claimed.append(batch_id)
+        except Py4JJavaError:
+            if not files.exists(claim):
+                raise
+            # A claim still being written is another feed's: one feed has one writer.
+            if files.getFileStatus(claim).getLen() == 8:
+                held = files.open(claim)
+                if held.readLong() == feed_id:
+                    claimed.append(batch_id)
+                held.close()
+        batch_id += 1
+    return claimed
+
+
 def generate_batches(spark: SparkSession, register: DataFrame, windows: Sequence[tuple[int, _dt.datetime, _dt.datetime]],
                      rows: int, *, seed: int) -> DataFrame:
     """Rows for several batches ``(batch_id, start, end)``, ``rows`` each, in one plan.
@@ -105,18 +142,18 @@ def write_batches(batch_rows: DataFrame, data_root: str) -> None:
 
 
 def append_manifest(spark: SparkSession, manifest_path: str, rows: Sequence[tuple]) -> None:
-    """Append manifest rows (one per committed batch) after their data is written."""
-    spark.createDataFrame(list(rows), MANIFEST_SCHEMA).write.mode("append").parquet(manifest_path)
+    """Append manifest rows (one per committed batch) after their data is written: all of them, in one file, or none."""
+    spark.createDataFrame(list(rows), LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(manifest_path)
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(manifest_path)
 
 
 def init_manifest(spark: SparkSession, manifest_path: str, existing: DataFrame | None = None) -> None:
     """Create a manifest folder, empty or holding the rows of ``existing``."""
-    rows = existing.select(*MANIFEST_SCHEMA.fieldNames()) if existing is not None else spark.createDataFrame(
-        [], MANIFEST_SCHEMA)
+    rows = existing.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA]) if existing is not None else (
+        spark.createDataFrame([], LEDGER_SCHEMA))
     rows.write.mode("overwrite").parquet(manifest_path)
 
 
@@ -157,12 +194,12 @@ def run_batches(spark: SparkSession, register: DataFrame, manifest_path: str, da
                 commit: bool = True, logged_at: _dt.datetime | None = None) -> list[tuple]:
     """Write one batch per window, then append their committed manifest rows.
 
-    Batch ids continue above every id in the manifest.  ``commit=False``
-    stops after the data write, as a run that died before its ledger write.
-    Returns the manifest rows (appended or not).
+    Batch ids continue above every id in the manifest.  ``rows`` is one number
+    for all windows.  ``commit=False`` stops after the data write, as a run
+    that died before its ledger write.  Returns the manifest rows (appended or not).
     """
-    first = next_batch_id(read_manifest(spark, manifest_path))
-    numbered = [(first + i, s, e) for i, (s, e) in enumerate(windows)]
+    ids = claim_batch_ids(spark, manifest_path, feed_id, len(windows))
+    numbered = [(batch_id, s, e) for batch_id, (s, e) in zip(ids, windows)]
     if numbered:
         write_batches(generate_batches(spark, register, numbered, rows, seed=seed), data_root)
     stamp = logged_at or _dt.datetime.now().replace(microsecond=0)
@@ -201,8 +238,8 @@ def visible_readings(spark: SparkSession, data_root: str, manifest_path: str) ->
 
 def _stored(spark: SparkSession, data_root: str) -> DataFrame:
     """All stored batch rows; the batch id comes from the ``batch_id=N`` folder names."""
-    data = spark.read.parquet(data_root)
-    return data.select(*[F.col(c).cast("bigint").alias(c) if c == "batch_id" else F.col(c) for c in BATCH_COLUMNS])
+    schema = ", ".join(f"{c} {t}" for c, t in zip(BATCH_COLUMNS, _BATCH_TYPES))
+    return spark.read.schema(schema).parquet(data_root).select(*BATCH_COLUMNS)
 
 
 def backfill_windows(start: _dt.datetime, end: _dt.datetime, length: _dt.timedelta) -> list[tuple]:
@@ -218,21 +255,35 @@ def backfill_windows(start: _dt.datetime, end: _dt.datetime, length: _dt.timedel
     return out
 
 
+def uncovered(windows: Sequence[tuple], done: Sequence[tuple]) -> list[tuple]:
+    """The parts of ``windows`` that no window in ``done`` covers, in time order."""
+    missing = []
+    done = sorted(done)
+    for start, end in windows:
+        for known_start, known_end in done:
+            if known_end <= start or known_start >= end:
+                continue
+            if known_start > start:
+                missing.append((start, known_start))
+            start = max(start, known_end)
+        if start < end:
+            missing.append((start, end))
+    return missing
+
+
 def readings_backfill(spark: SparkSession, register: DataFrame, manifest_path: str, data_root: str, *,
                       feed_id: int, start: _dt.datetime, end: _dt.datetime, window: _dt.timedelta,
                       rows: int, seed: int, logged_at: _dt.datetime | None = None) -> DataFrame:
     """Generate every missing window of [start, end) as one batch each; return the feed's manifest rows.
 
-    Windows whose start already has a committed row for the feed are skipped,
-    so a rerun after a stop resumes at the first missing window.
+    Time that the feed's committed windows cover is skipped, so a rerun after a
+    stop resumes at the first missing time, and a run to a later end completes
+    a window that an earlier end cut short.
     """
     manifest = read_manifest(spark, manifest_path)
-    done = {
-        r["window_start"]
-        for r in manifest.where((F.col("feed_id") == feed_id) & (F.col("status") == "committed"))
-        .select("window_start").distinct().collect()
-    }
-    missing = [w for w in backfill_windows(start, end, window) if w[0] not in done]
+    done = [tuple(r) for r in manifest.where((F.col("feed_id") == feed_id) & (F.col("status") == "committed"))
+            .select("window_start", "window_end").distinct().collect()]
+    missing = uncovered(backfill_windows(start, end, window), done)
     run_batches(spark, register, manifest_path, data_root, feed_id=feed_id, windows=missing, rows=rows,
                 seed=seed, logged_at=logged_at)
     return (
@@ -240,7 +291,7 @@ def readings_backfill(spark: SparkSession, register: DataFrame, manifest_path: s
         .where((F.col("feed_id") == feed_id) & (F.col("status") == "committed")
                & (F.col("window_start") >= draws.ntz_literal(start)) & (F.col("window_end") <= draws.ntz_literal(end)))
         .select("batch_id", "window_start", "window_end",
-                (F.col("rows_per_file").cast("bigint") * F.col("files")).alias("row_count"),
+                (F.col("rows_per_file") * F.col("files")).alias("row_count"),
                 F.col("draw_key").alias("seed"))
         .distinct()
     )
