@@ -649,7 +649,7 @@ def csv_sink_sharded_job(spark: SparkSession, d: str) -> DataFrame:
     """All readings written time-ordered into 4 exact CSV shards; one report row per file."""
     path = fresh_output_path(spark, "csv_sink_sharded")
     csv_io.csv_sink_sharded(_readings(spark, d), path, files=SHARD_FILES, order_by=readings_order())
-    return csv_io.shard_report(spark, path, READINGS_SCHEMA_DDL)
+    return csv_io.shard_report(spark, path, READINGS_SCHEMA_DDL, SHARD_FILES)
 
 
 READINGS_SCHEMA_DDL = ("reading_id bigint, batch_id bigint, read_dttm timestamp_ntz, mtr_config_id string, "

@@ -8,6 +8,7 @@ quote doubling and write microsecond, zone-free timestamps.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,11 @@ from synthgrid.functions.draws import int_div
 from synthgrid.operators.indexing import row_index_with_count
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# Read-side null marker that never occurs in text: unquoted empty fields map to
-# it (and so to null) while a quoted empty field stays empty text.
-_NULL_SENTINEL = "\u0000"
+# Read-side null marker, new in every process and so in no file: unquoted empty
+# fields map to it (and so to null) while a quoted empty field stays empty text.
+_NULL_SENTINEL = f"null-{uuid.uuid4().hex}"
+# Text may hold line breaks, so one task reads back a whole file; this bounds the files.
+RECORDS_PER_FILE = 1_000_000
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -108,8 +111,8 @@ def csv_scan_directory(spark: SparkSession, folder: str, schema: T.StructType |
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """Read back a folder written by the sinks below (recursing into shard folders)."""
-    return _reader(spark, nullValue=_NULL_SENTINEL, recursiveFileLookup="true",
+    """Read back a folder written by the sinks below (recursing into shard folders), line breaks in text included."""
+    return _reader(spark, nullValue=_NULL_SENTINEL, recursiveFileLookup="true", multiLine="true", lineSep="\n",
                    pathGlobFilter="*.csv").schema(schema).csv(folder)
 
 
@@ -121,8 +124,8 @@ def _writer(df: DataFrame):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, one file per partition, overwriting ``path``."""
-    _writer(df).csv(path)
+    """Write ``df`` as CSV files with headers, ``RECORDS_PER_FILE`` rows at most in each, overwriting ``path``."""
+    _writer(df).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)
 
 
 def csv_sink_single(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
@@ -133,19 +136,14 @@ def csv_sink_single(df: DataFrame, path: str, order_by: Sequence[Column | str])
     _writer(df.repartition(1).sortWithinPartitions(*order_by)).csv(path)
 
 
-def shard_sizes(total: int, files: int) -> list[int]:
-    """Exact shard sizes: the first ``total mod files`` shards hold one more row."""
-    base, extra = divmod(total, files)
-    return [base + (1 if i < extra else 0) for i in range(files)]
-
-
 def csv_sink_sharded(df: DataFrame, path: str, *, files: int, order_by: Sequence[Column | str],
                      exact: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` sorted into ``files`` CSV files whose name order continues one global order.
 
     Exact mode numbers the rows with a parallel row index and cuts the order
     into shards of ceil/floor(N/files) rows; each shard becomes folder
-    ``shard=NNNNN`` holding one file.  Otherwise rows are range-partitioned
+    ``shard=NNNNN`` holding one file; a shard without rows holds a header only.
+    Otherwise rows are range-partitioned
     into at most ``files`` sorted part files.  Returns the written frame's
     shard assignment as ``(shard, <columns>)`` for reporting.  ``columns``
     limits the written columns (helper columns may still order the rows).
@@ -171,11 +169,14 @@ def csv_sink_sharded(df: DataFrame, path: str, *, files: int, order_by: Sequence
         .select("_shard_dir", *columns)
     )
     _writer(out.withColumnRenamed("_shard_dir", "shard")).partitionBy("shard").csv(path)
+    for empty in range(min(total, files), files):
+        csv_sink_single(df.sparkSession.createDataFrame([], df.select(*columns).schema),
+                        f"{path}/shard={empty:05d}", columns[:1])
     return sharded.select("shard", *columns)
 
 
-def shard_report(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """One row per written shard file: row count and the first and last (read_dttm, reading_id).
+def shard_report(spark: SparkSession, path: str, schema: T.StructType | str, files: int) -> DataFrame:
+    """One row for each of the ``files`` shards: row count and the first and last (read_dttm, reading_id).
 
     First and last follow the file order, which is the global order the
     sharded sink wrote: read_dttm with nulls first, then reading_id.
@@ -188,9 +189,10 @@ def shard_report(spark: SparkSession, path: str, schema: T.StructType | str) ->
         F.min_by(edge, order).alias("_first"),
         F.max_by(edge, order).alias("_last"),
     )
-    return per_file.select(
-        F.regexp_extract("_file", r"shard=([0-9]+)", 1).cast("int").alias("shard"),
-        "row_count",
+    per_file = per_file.withColumn("shard", F.regexp_extract("_file", r"shard=([0-9]+)", 1).cast("int"))
+    return spark.range(files).select(F.col("id").cast("int").alias("shard")).join(per_file, "shard", "left").select(
+        "shard",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.col("_first.read_dttm").alias("first_read_dttm"), F.col("_first.reading_id").alias("first_reading_id"),
         F.col("_last.read_dttm").alias("last_read_dttm"), F.col("_last.reading_id").alias("last_reading_id"),
     )

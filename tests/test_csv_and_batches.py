@@ -33,6 +33,27 @@ def test_readings_round_trip_exactly(spark, scratch):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_line_breaks_and_nul_survive_csv(spark, scratch):
+    texts = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "\u0000", "x\u0000y", "", None, ' "q", ', "null"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, v string")
+    path = _scratch(scratch, "breaks")
+    csv_io.write_csv(df, path)
+    assert [r.v for r in csv_io.read_csv_folder(spark, path, df.schema).orderBy("i").collect()] == texts
+
+
+def test_fewer_rows_than_shards_still_gives_every_file(spark, scratch):
+    df = spark.createDataFrame([(7, dt.datetime(2026, 1, 2)), (8, None)], "reading_id bigint, read_dttm timestamp_ntz")
+    for rows in (df, df.limit(0)):
+        path = _scratch(scratch, "few")
+        csv_io.csv_sink_sharded(rows, path, files=4, order_by=[F.col("read_dttm").asc_nulls_first(), F.col("reading_id")])
+        files = sorted(glob.glob(os.path.join(path, "shard=*", "*.csv")))
+        assert [open(f).readline() for f in files] == ["reading_id,read_dttm\n"] * 4
+        report = csv_io.shard_report(spark, path, df.schema, 4).orderBy("shard").collect()
+        found = [8, 7, None, None] if rows is df else [None] * 4
+        assert [r.first_reading_id for r in report] == found
+        assert [r.row_count for r in report] == [int(i is not None) for i in found]
+
+
 def test_single_file_sink(spark, scratch):
     df = spark.createDataFrame([(i % 50, f"m{i}") for i in range(500)], "meter_id long, v string").repartition(7)
     path = _scratch(scratch, "single")
@@ -60,7 +81,6 @@ def test_sharded_sink_exact_sizes_and_order(spark, scratch):
         assert len(lines) - 1 == 2500
         sequence += [(x.split(",")[1], int(x.split(",")[0])) for x in lines[1:]]
     assert sequence == sorted(sequence)
-    assert csv_io.shard_sizes(10, 4) == [3, 3, 2, 2]
 
 
 def test_directory_scan_reads_only_direct_csv_files(spark, scratch):
@@ -126,6 +146,35 @@ def test_backfill_chain_retry_and_resume(spark, scratch):
                                                end=dt.datetime(2026, 1, 27), rows=1, seed=1)
 
 
+def test_backfill_completes_a_window_that_was_cut_short(spark, scratch):
+    root = _scratch(scratch, "cut")
+    incremental.init_manifest(spark, f"{root}/manifest")
+    day = lambda d: dt.datetime(2026, 1, d)
+    for end in (20, 29):
+        out = incremental.readings_backfill(spark, _register(spark), f"{root}/manifest", f"{root}/readings", feed_id=1,
+                                            start=day(1), end=day(end), window=dt.timedelta(days=7), rows=5, seed=1)
+    rows = out.orderBy("batch_id").collect()
+    assert [(r.window_start.day, r.window_end.day) for r in rows] == [(1, 8), (8, 15), (15, 20), (20, 22), (22, 29)]
+    assert incremental.visible_readings(spark, f"{root}/readings", f"{root}/manifest").count() == 25
+
+
+def test_batches_of_two_feeds_of_no_rows_and_of_very_many(spark, scratch):
+    root = _scratch(scratch, "feeds")
+    manifest, data = f"{root}/manifest", f"{root}/readings"
+    incremental.init_manifest(spark, manifest)
+    args = dict(rows=3, seed=1, initial_start=dt.datetime(2026, 1, 1), end=dt.datetime(2026, 1, 2))
+    run = lambda **more: incremental.incremental_readings_batch(spark, _register(spark), manifest, data, **args | more)
+    # Feed 1 has written but not committed when feed 2 runs; then feed 1 starts again.
+    first, second = run(feed_id=1, commit=False).first(), run(feed_id=2).first()
+    assert (first.batch_id, second.batch_id) == (1, 2)
+    assert run(feed_id=1, rows=0, end=dt.datetime(2026, 1, 3)).count() == 0
+    ids = [r.batch_id for r in incremental.read_manifest(spark, manifest).orderBy("batch_id").collect()]
+    assert len(set(ids)) == len(ids) == 2
+    huge = incremental._manifest_row(9, 3, args["initial_start"], args["end"], 3_000_000_019, 1, args["end"])
+    incremental.append_manifest(spark, manifest, [huge])
+    assert incremental.read_manifest(spark, manifest).where("batch_id = 9").first().rows_per_file == 3_000_000_019
+
+
 def test_sharded_sink_range_mode_keeps_order_across_files(spark, scratch):
     df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("reading_id"))
     path = _scratch(scratch, "ranged")
