@@ -46,11 +46,25 @@ def reading_stream(spark: SparkSession, folder: str, *, files_per_trigger: int |
     return reader.parquet(folder)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def _run_with_disk_state(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a stream whose state grows with its input: RocksDB keeps it on disk, not in the executors' memory."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+    try:
+        _run(writer, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def enrich_readings_stream(spark: SparkSession, source: str, register: DataFrame, sink: str, checkpoint: str,
                            *, files_per_trigger: int | None = None) -> None:
     """Append each arriving reading once per matching register row (exact identifier) to ``sink``."""
@@ -67,11 +81,11 @@ def dedup_readings_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
     The seen ids live in the streaming state store inside the checkpoint, so a
     restart still drops copies of readings emitted before it.  The state holds
-    one entry per distinct reading; use the RocksDB state store for large feeds.
+    one entry per distinct reading.
     """
     readings = reading_stream(spark, source, files_per_trigger=files_per_trigger)
-    _run(readings.dropDuplicates(["reading_id"]).writeStream.format("parquet").option("path", sink)
-         .outputMode("append"), checkpoint)
+    _run_with_disk_state(spark, readings.dropDuplicates(["reading_id"]).writeStream.format("parquet")
+                         .option("path", sink).outputMode("append"), checkpoint)
 
 
 def ingest_exports(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> None:
@@ -120,4 +134,4 @@ def feed_marks_stream(spark: SparkSession, source: str, manifest: DataFrame, sin
     def replace(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    _run(per_feed.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+    _run_with_disk_state(spark, per_feed.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
