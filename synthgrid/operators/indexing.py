@@ -24,8 +24,6 @@ from pyspark.sql.window import Window
 from synthgrid.config import reliable_checkpoint
 
 _POSITION_BITS = 33
-# Up to this many partition offsets travel inside the expression; more go as a broadcast table.
-INLINE_OFFSETS = 4096
 
 
 def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
@@ -57,21 +55,13 @@ def index_sorted(tagged: DataFrame, name: str = "ix") -> tuple[DataFrame, int]:
     Returns the frame with ``name`` as its first column and the row count N.
     """
     columns = [c for c in tagged.columns if c not in ("_part", "_pos")]
-    # One small row per non-empty partition reaches the driver.
-    counts = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # One small row per non-empty partition reaches the driver and goes back as a join table.
+    counts = sorted(tuple(r) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
-    for part in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(part, 0)
-    if not offsets:
-        offsets = [0]
-    if len(offsets) <= INLINE_OFFSETS:
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part").cast("int") + 1)
-        indexed = tagged.select((offset + F.col("_pos")).alias(name), *[F.col(f"`{c}`") for c in columns])
-        return indexed, running
-    # Many partitions: ship the offsets (one row per partition) as a broadcast table instead.
-    table = F.broadcast(tagged.sparkSession.createDataFrame(
-        list(enumerate(offsets)), "_part long, _offset long"))
+    for part, rows in counts:
+        offsets.append((part, running))
+        running += rows
+    table = F.broadcast(tagged.sparkSession.createDataFrame(offsets, "_part long, _offset long"))
     indexed = tagged.join(table, "_part").select(
         (F.col("_offset") + F.col("_pos")).alias(name), *[F.col(f"`{c}`") for c in columns])
     return indexed, running
@@ -133,7 +123,8 @@ def value_pool(
     return pool.select("ix", F.col(value).alias("value")), size
 
 
-def surrogate_key_by_prefix(df: DataFrame, key: str, name: str = "key", *, prefix: int = 2) -> DataFrame:
+def surrogate_key_by_prefix(df: DataFrame, key: str, name: str = "key", *, prefix: int = 2,
+                            first: int | None = None) -> DataFrame:
     """Number rows 1..n in binary order of a unique, evenly spread text ``key``.
 
     For keys such as generated identifiers, the first ``prefix`` characters
@@ -141,7 +132,9 @@ def surrogate_key_by_prefix(df: DataFrame, key: str, name: str = "key", *, prefi
     bucket gives each bucket its offset, and ``row_number`` runs within each
     bucket only.  Nothing is sampled or materialised, so a recomputed stage
     gives the same numbers.  Keys must be unique and not concentrated on a few
-    prefixes (each bucket is numbered by one task).
+    prefixes: each bucket is numbered by one task, so at most 3,844 tasks work on
+    keys of letters and digits.  With ``first``, only the rows numbered 1 to
+    ``first`` are kept, and only the buckets that hold them are numbered.
     """
     bucket = F.substring(F.col(key), 1, prefix)
     counts = [(r["_b"], r["n"]) for r in df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("n")).collect()]
@@ -149,10 +142,13 @@ def surrogate_key_by_prefix(df: DataFrame, key: str, name: str = "key", *, prefi
     counts.sort(key=lambda item: (item[0] is None, (item[0] or "").encode("utf-8")))
     offsets, running = [], 0
     for b, n in counts:
-        offsets.append((b, running))
+        if first is None or running < first:
+            offsets.append((b, running))
         running += n
     table = F.broadcast(df.sparkSession.createDataFrame(offsets, "_b string, _offset long"))
     within = Window.partitionBy("_b").orderBy(F.col(key))
     numbered = df.withColumn("_b", bucket).join(table, "_b").withColumn(
         name, F.col("_offset") + F.row_number().over(within))
+    if first is not None:
+        numbered = numbered.where(F.col(name) <= first)
     return numbered.select(name, *[F.col(f"`{c}`") for c in df.columns])

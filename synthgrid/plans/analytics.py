@@ -150,35 +150,36 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     base = distinct_readings(readings, "mtr_id_nbr", "read_dttm").where(
         F.col("mtr_id_nbr").isNotNull() & F.col("read_dttm").isNotNull()
     )
-    counts = base.groupBy("mtr_id_nbr").agg(F.count(F.lit(1)).alias("readings"))
-    times = base.select("mtr_id_nbr", "read_dttm", hour_floor(F.col("read_dttm")).alias("_hour")).distinct()
+    times = base.groupBy("mtr_id_nbr", "read_dttm").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_hour", hour_floor(F.col("read_dttm")))
     in_bucket = Window.partitionBy("mtr_id_nbr", "_hour").orderBy("read_dttm")
     inner = times.select(
         "mtr_id_nbr",
         F.lag("read_dttm").over(in_bucket).alias("gap_start"),
         F.col("read_dttm").alias("gap_end"),
+        F.lit(0).cast("bigint").alias("_n"),
     ).where(F.col("gap_start").isNotNull())
     buckets = times.groupBy("mtr_id_nbr", "_hour").agg(
-        F.min("read_dttm").alias("_first"), F.max("read_dttm").alias("_last")
+        F.min("read_dttm").alias("_first"), F.max("read_dttm").alias("_last"), F.sum("_n").alias("_n")
     )
     across = Window.partitionBy("mtr_id_nbr").orderBy("_hour")
     outer = buckets.select(
         "mtr_id_nbr",
         F.lag("_last").over(across).alias("gap_start"),
         F.col("_first").alias("gap_end"),
-    ).where(F.col("gap_start").isNotNull())
+        "_n",
+    )
     gaps = inner.unionByName(outer).select(
-        "mtr_id_nbr", "gap_start",
+        "mtr_id_nbr", "gap_start", "_n",
         F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end")).alias("gap"),
     )
-    # One partial aggregation: the widest gap, and among equals the earliest start.
-    firsts = gaps.groupBy("mtr_id_nbr").agg(
-        F.max("gap").alias("max_gap_seconds"),
-        F.min_by("gap_start", F.struct(F.negative("gap"), F.col("gap_start"))).alias("gap_start"),
-    )
-    return counts.join(firsts, "mtr_id_nbr", "left").select(
-        "mtr_id_nbr", F.col("readings").cast("bigint"),
-        F.col("max_gap_seconds").cast("bigint"), "gap_start",
+    # One partial aggregation: all readings, the widest gap, and among equals the earliest start.  A meter's
+    # first bucket carries its count with a null gap.
+    ranked = F.when(F.col("gap").isNotNull(), F.struct(F.negative("gap"), F.col("gap_start")))
+    return gaps.groupBy("mtr_id_nbr").agg(
+        F.sum("_n").cast("bigint").alias("readings"),
+        F.max("gap").cast("bigint").alias("max_gap_seconds"),
+        F.min_by("gap_start", ranked).alias("gap_start"),
     )
 
 

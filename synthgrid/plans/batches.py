@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from synthgrid.functions.text import parse_mark
-from synthgrid.plans.analytics import distinct_readings
 
 
 def committed_batches(manifest: DataFrame) -> DataFrame:
@@ -44,11 +43,12 @@ WHERE r.batch_id IN (SELECT batch_id FROM batch_manifest WHERE status = 'committ
 
 def late_readings(readings: DataFrame, manifest: DataFrame) -> DataFrame:
     """Readings whose time lies before the start of the window of the batch that wrote them."""
-    r = distinct_readings(readings, "batch_id", "read_dttm").where(F.col("read_dttm").isNotNull())
     windows = batch_windows(manifest).select("batch_id", "window_start")
+    # Few readings are late, so copies are removed only after the comparison.
     return (
-        r.join(windows, "batch_id", "inner")
+        readings.select("reading_id", "batch_id", "read_dttm").join(windows, "batch_id", "inner")
         .where(F.col("read_dttm") < F.col("window_start"))
+        .distinct()
         .select("reading_id", "batch_id", "read_dttm", "window_start",
                 F.timestamp_diff("SECOND", F.col("read_dttm"), F.col("window_start")).alias("late_seconds"))
     )
@@ -64,7 +64,10 @@ FROM r JOIN w ON r.batch_id = w.batch_id WHERE r.read_dttm < w.window_start
 
 
 def batch_reconciliation(readings: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per batch: commit state, requested size, rows, distinct readings, late readings, attempts."""
+    """Per batch: commit state, requested size, rows, distinct readings, late readings, attempts.
+
+    Copies are counted per reading first, then readings per batch: two plain partial aggregations.
+    """
     per_manifest = manifest.groupBy("batch_id").agg(
         F.max((F.col("status") == "committed").cast("int")).alias("_committed"),
         F.max(F.when(F.col("status") == "committed",
@@ -73,13 +76,12 @@ def batch_reconciliation(readings: DataFrame, manifest: DataFrame) -> DataFrame:
         F.min("window_start").alias("window_start"),
     )
     windows = per_manifest.select("batch_id", "window_start")
-    r = readings.select("batch_id", "reading_id", "read_dttm").join(windows, "batch_id", "left")
-    late_id = F.when(F.col("read_dttm") < F.col("window_start"), F.col("reading_id"))
-    per_readings = r.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("reading_id").alias("distinct_count"),
-        F.count_distinct(late_id).alias("_late"),
-        F.max(F.col("window_start").isNotNull().cast("int")).alias("_has_window"),
+    per_reading = readings.groupBy("batch_id", "reading_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("read_dttm").alias("read_dttm"))
+    per_readings = per_reading.join(windows, "batch_id", "left").groupBy("batch_id").agg(
+        F.sum("_copies").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_count"),
+        F.count_if(F.col("read_dttm") < F.col("window_start")).alias("_late"),
     )
     joined = per_manifest.join(per_readings, "batch_id", "full")
     return joined.select(

@@ -23,8 +23,6 @@ from synthgrid.sources import csv_io
 from synthgrid.tables import LOCATION_COLUMNS, PATH_COLUMNS, REGISTER_COLUMNS, REGISTER_SCHEMA
 
 LOCATION_SCHEMA = ", ".join(f"{c} string" for c in LOCATION_COLUMNS)
-# Largest number of surviving meters selected by a top-k rather than a full numbering.
-TOP_K_LIMIT = 1_000_000
 # Separator inside the path hash key; labels never hold control characters.
 _PATH_SEPARATOR = "\u0001"
 
@@ -86,20 +84,16 @@ def meter_dimension_rows(spark: SparkSession, locations: DataFrame, n: int, *, s
                          location_order: Sequence[str] = PATH_COLUMNS) -> DataFrame:
     """Pair the meter of rank i with location row i: min(n, U) rows.
 
-    Only the min(n, U) smallest identifiers survive.  When that is far below
-    n and at most ``TOP_K_LIMIT``, they are found with a top-k (each task keeps
-    its k smallest) instead of numbering all n meters.
+    Only the min(n, U) smallest identifiers survive, so only the identifier
+    prefixes that hold them are numbered.
     """
     if n < 0:
         raise ValueError(f"n must be >= 0, got {n}")
     locs, size = indexing.row_index_with_count(locations.select(*LOCATION_COLUMNS), list(location_order), "_zip_ix")
     keep = min(n, size)
     meters = meter_rows(spark, n, seed=seed).drop("row_id")
-    if keep < n and keep <= TOP_K_LIMIT:
-        meters = meters.orderBy("meter_id_nbr").limit(keep)
-    numbered = indexing.surrogate_key_by_prefix(meters, "meter_id_nbr", "meter_id")
-    paired = numbered.where(F.col("meter_id") <= keep).withColumn("_zip_ix", F.col("meter_id") - 1).join(
-        locs, "_zip_ix", "inner")
+    numbered = indexing.surrogate_key_by_prefix(meters, "meter_id_nbr", "meter_id", first=keep)
+    paired = numbered.withColumn("_zip_ix", F.col("meter_id") - 1).join(locs, "_zip_ix", "inner")
     return paired.select(*REGISTER_COLUMNS)
 
 

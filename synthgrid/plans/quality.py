@@ -103,7 +103,11 @@ def register_validation(spark: SparkSession, register: DataFrame, declarations:
 
 
 def readings_checks(readings: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split readings into clean rows (decimal value) and ``(reading_id, reason)`` failures."""
+    """Split readings into clean rows (decimal value) and ``(reading_id, reason)`` failures.
+
+    A well-formed value of more than 15 integer digits is no failure, but the clean rows cannot hold it: writing
+    them raises an error that names the value.
+    """
     r = readings_dedup(readings)
     ids = register.select(F.col("meter_id_nbr").alias("_id")).distinct().withColumn("_known", F.lit(True))
     checked = r.join(ids, r["mtr_id_nbr"] == ids["_id"], "left")
@@ -115,8 +119,11 @@ def readings_checks(readings: DataFrame, register: DataFrame) -> tuple[DataFrame
     ))
     # Both outputs come from one materialised check, so the work is done once.
     flagged = reliable_checkpoint(checked.select(*READINGS_COLUMNS, reasons.alias("_reasons")))
+    value = F.col("reg_reading")
+    fitting = F.coalesce(register_value(value), F.raise_error(
+        F.concat(F.lit("register value does not fit decimal(21,6): "), value)).cast("decimal(21,6)"))
     clean = flagged.where(F.size("_reasons") == 0).select(
-        *[register_value(F.col(c)).alias(c) if c == "reg_reading" else F.col(c) for c in READINGS_COLUMNS]
+        *[fitting.alias(c) if c == "reg_reading" else F.col(c) for c in READINGS_COLUMNS]
     )
     quarantine = flagged.select("reading_id", F.explode("_reasons").alias("reason"))
     return clean, quarantine
