@@ -20,7 +20,7 @@ from synthgrid.functions import sql_draws as sq
 from synthgrid.functions.draws import ALPHANUMERIC
 from synthgrid.operators import generate, hierarchy, indexing, relational, sampling
 from synthgrid.config import fresh_output_path
-from synthgrid.plans import analytics, batches, dimensions, incremental, quality
+from synthgrid.plans import analytics, batches, dimensions, incremental, quality, register
 from synthgrid.plans import readings as reading_plans
 from synthgrid.sources import csv_io
 from synthgrid.tables import (EXPORT_HEADER, PATH_COLUMNS, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_COLUMNS,
@@ -615,6 +615,12 @@ def readings_backfill_job(spark: SparkSession, d: str) -> DataFrame:
                                          seed=SEED)
 
 
+def manifest_gap_fill_job(spark: SparkSession, d: str) -> DataFrame:
+    """Generated batches for every gap in the given manifest, in a working copy of it; one row per gap."""
+    manifest_path, data_root = _working_ledger(spark, d, "manifest_gap_fill")
+    return incremental.fill_manifest_gaps(spark, _register(spark, d), manifest_path, data_root, seed=SEED)
+
+
 def readings_batch_folders_job(spark: SparkSession, d: str) -> DataFrame:
     """Committed readings written once each into batch_id=N folders; one report row per folder."""
     return incremental.readings_batch_folders(spark, _readings(spark, d), _manifest(spark, d),
@@ -789,6 +795,10 @@ FROM v
 """
 
 
+REGISTER_CHANGES_SQL = register.register_changes_sql(EXPORT_RECORDS_SQL)
+REGISTER_REPAIR_SQL = register.register_repair_sql(HIERARCHY_PATHS_SQL)
+
+
 def _meter_readings_sql() -> str:
     dt_start, dt_end = _dt.datetime(2026, 4, 1), _dt.datetime(2026, 4, 8)
     lo, hi = "111111111111111", "1000000000000000"

@@ -29,9 +29,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
+from synthgrid.config import reliable_checkpoint
 from synthgrid.functions import draws
 from synthgrid.operators import sampling
+from synthgrid.operators.indexing import row_index_with_count
 from synthgrid.plans.readings import reading_columns
 from synthgrid.plans.batches import batch_windows, committed_batches, committed_readings
 from synthgrid.tables import MANIFEST_SCHEMA
@@ -39,6 +42,13 @@ from synthgrid.tables import MANIFEST_SCHEMA
 BATCH_COLUMNS = ["batch_id", "read_dttm", "mtr_config_id", "mtr_id_nbr", "read_seq", "reg_reading",
                  "read_type_flg", "uom_cd", "reader_rem_cd"]
 
+# Claims the batch ids of filled gaps; no feed has this number.
+GAP_WRITER = -1
+WINDOW_COLUMNS = "batch_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, row_count bigint"
+
+# Rows of one batch that one task makes at a time.
+CHUNK_ROWS = 100_000
+
 # The manifest's columns, with room for batches of over 2**31 rows.
 LEDGER_SCHEMA = T.StructType([
     T.StructField(f.name, T.LongType()) if f.name == "rows_per_file" else f for f in MANIFEST_SCHEMA])
@@ -87,31 +97,24 @@ def claim_batch_ids(spark: SparkSession, manifest_path: str, feed_id: int, count
     return claimed
 
 
-def generate_batches(spark: SparkSession, register: DataFrame, windows: Sequence[tuple[int, _dt.datetime, _dt.datetime]],
-                     rows: int, *, seed: int) -> DataFrame:
-    """Rows for several batches ``(batch_id, start, end)``, ``rows`` each, in one plan.
+def generate_batches(register: DataFrame, windows: DataFrame, *, seed: int) -> DataFrame:
+    """Rows of all batches in ``windows(batch_id, window_start, window_end, row_count)``, in one plan.
 
     Every value is drawn from ``(seed, "<batch_id>-<row>")``, so batches differ
     and a rerun of the same batch repeats its rows exactly.  Meter identifiers
-    are drawn uniformly over the register rows.
+    are drawn uniformly over the register rows.  Batches are cut into chunks that
+    are spread over the tasks before their rows are made.
     """
-    if rows < 0:
-        raise ValueError(f"rows must be >= 0, got {rows}")
-    for _, start, end in windows:
-        draws.whole_seconds(start, end)
-    if not windows or rows == 0:
-        return spark.createDataFrame(
-            [], ", ".join(["_row bigint", *(f"{c} {t}" for c, t in zip(BATCH_COLUMNS, _BATCH_TYPES))]))
-    # One small row per batch; its size is the number of windows requested.
-    window_table = F.broadcast(spark.createDataFrame(
-        [(i, b, s, (e - s) // _dt.timedelta(seconds=1)) for i, (b, s, e) in enumerate(windows)],
-        "_w long, batch_id long, _start timestamp_ntz, _span long",
-    ))
-    base = spark.range(len(windows) * rows).select(
-        draws.int_div(F.col("id"), rows).alias("_w"), F.pmod(F.col("id"), F.lit(rows)).alias("_row"),
-    ).join(window_table, "_w")
-    key = F.concat_ws("-", F.col("batch_id"), F.col("_row"))
-    with_key = base.withColumn("_key", key)
+    last = F.col("row_count") - 1
+    chunks = windows.where("row_count > 0").select(
+        "batch_id", F.col("window_start").alias("_start"), last.alias("_last"),
+        F.timestamp_diff("SECOND", F.col("window_start"), F.col("window_end")).alias("_span"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(CHUNK_ROWS).cast("bigint"))).alias("_first"))
+    parts = int(register.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = chunks.repartition(parts, "batch_id", "_first").select(
+        "batch_id", "_start", "_span",
+        F.explode(F.sequence("_first", F.least("_last", F.col("_first") + CHUNK_ROWS - 1))).alias("_row"))
+    with_key = rows.withColumn("_key", F.concat_ws("-", "batch_id", "_row"))
     read_dttm = draws.draw_timestamp_between(seed, "read_dttm", F.col("_key"), F.col("_start"), F.col("_span"))
     generated = with_key.select("batch_id", "_row", "_key", *reading_columns(seed, F.col("_key"), read_dttm))
     with_meter = sampling.sample_foreign_key(generated, register, "meter_id_nbr", "mtr_id_nbr", key="_key",
@@ -198,10 +201,15 @@ def run_batches(spark: SparkSession, register: DataFrame, manifest_path: str, da
     for all windows.  ``commit=False`` stops after the data write, as a run
     that died before its ledger write.  Returns the manifest rows (appended or not).
     """
+    if rows < 0:
+        raise ValueError(f"rows must be >= 0, got {rows}")
+    for start, end in windows:
+        draws.whole_seconds(start, end)
     ids = claim_batch_ids(spark, manifest_path, feed_id, len(windows))
     numbered = [(batch_id, s, e) for batch_id, (s, e) in zip(ids, windows)]
     if numbered:
-        write_batches(generate_batches(spark, register, numbered, rows, seed=seed), data_root)
+        table = spark.createDataFrame([(*batch, rows) for batch in numbered], WINDOW_COLUMNS)
+        write_batches(generate_batches(register, table, seed=seed), data_root)
     stamp = logged_at or _dt.datetime.now().replace(microsecond=0)
     manifest_rows = [_manifest_row(b, feed_id, s, e, rows, seed, stamp) for b, s, e in numbered]
     if commit and manifest_rows:
@@ -295,3 +303,58 @@ def readings_backfill(spark: SparkSession, register: DataFrame, manifest_path: s
                 F.col("draw_key").alias("seed"))
         .distinct()
     )
+
+
+def manifest_gaps(manifest: DataFrame) -> DataFrame:
+    """``(feed_id, window_start, window_end, row_count)`` of every time span between a feed's committed windows.
+
+    ``row_count`` continues the rate of the batch that ends where the gap starts (the highest batch_id, if several).
+    """
+    batches = manifest.where("status = 'committed' and window_end > window_start").select(
+        "feed_id", "batch_id", "window_start", "window_end",
+        (F.col("rows_per_file").cast("bigint") * F.col("files")).alias("_rows")).distinct()
+    before = Window.partitionBy("feed_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = batches.select("feed_id", F.max("window_end").over(before).alias("_from"), F.col("window_start").alias("_to")).where(
+        "_from < _to")
+    micros = lambda a, b: F.timestamp_diff("MICROSECOND", F.col(a), F.col(b)).cast("decimal(19,0)")
+    last = batches.groupBy("feed_id", F.col("window_end").alias("_from")).agg(
+        F.max_by(F.struct("_rows", micros("window_start", "window_end").alias("_length")), "batch_id").alias("_last"))
+    scaled = F.col("_last._rows").cast("decimal(18,0)") * micros("_from", "_to") + F.col("_last._length") - 1
+    return gaps.join(last, ["feed_id", "_from"]).select(
+        "feed_id", F.col("_from").alias("window_start"), F.col("_to").alias("window_end"),
+        F.call_function("div", scaled, F.col("_last._length")).cast("bigint").alias("row_count"))
+
+
+def fill_manifest_gaps(spark: SparkSession, register: DataFrame, manifest_path: str, data_root: str, *, seed: int,
+                       logged_at: _dt.datetime | None = None) -> DataFrame:
+    """Write one generated batch into every gap between a feed's committed windows, then commit them all.
+
+    Returns one row per gap.  A second run finds no gap and adds nothing.
+    """
+    gaps, count = row_index_with_count(manifest_gaps(read_manifest(spark, manifest_path)), ["feed_id", "window_start"], "_gap")
+    ids = claim_batch_ids(spark, manifest_path, GAP_WRITER, count)
+    numbered = reliable_checkpoint(gaps.join(spark.createDataFrame(list(enumerate(ids)), "_gap bigint, batch_id bigint"), "_gap")
+                                   .select("batch_id", "feed_id", "window_start", "window_end", "row_count"))
+    if count:
+        write_batches(generate_batches(register, numbered, seed=seed), data_root)
+        stamp = logged_at or _dt.datetime.now().replace(microsecond=0)
+        values = {"attempt": F.lit(1), "rows_per_file": F.col("row_count"), "files": F.lit(1), "draw_key": F.lit(seed),
+                  "status": F.lit("committed"), "logged_at": draws.ntz_literal(stamp),
+                  "mark_text": F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")}
+        numbered.select(*[values.get(f.name, F.col(f.name) if f.name in numbered.columns else None).cast(f.dataType).alias(f.name)
+                          for f in LEDGER_SCHEMA]).coalesce(1).write.mode("append").parquet(manifest_path)
+    return numbered
+
+
+MANIFEST_GAP_FILL_SQL = """
+WITH b AS (SELECT DISTINCT feed_id, batch_id, window_start, window_end, rows_per_file::BIGINT * files AS n
+           FROM batch_manifest WHERE status = 'committed' AND window_end > window_start),
+g AS (SELECT feed_id, window_start AS t, max(window_end) OVER (PARTITION BY feed_id ORDER BY window_start
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS f FROM b),
+l AS (SELECT feed_id, window_end, arg_max(n, batch_id) AS n,
+             arg_max(epoch_us(window_end) - epoch_us(window_start), batch_id) AS us FROM b GROUP BY 1, 2)
+SELECT (SELECT max(batch_id) FROM batch_manifest) + row_number() OVER (ORDER BY g.feed_id, g.f) AS batch_id, g.feed_id,
+       g.f AS window_start, g.t AS window_end,
+       ((l.n::HUGEINT * (epoch_us(g.t) - epoch_us(g.f)) + l.us - 1) // l.us)::BIGINT AS row_count
+FROM g JOIN l ON l.feed_id = g.feed_id AND l.window_end = g.f WHERE g.f < g.t
+"""

@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same_rows, duck
 from conftest import data_dir
 from synthgrid import jobs
-from synthgrid.plans import analytics, batches, quality
+from synthgrid.plans import analytics, batches, incremental, publish, quality, register
 
 CASES = {
     "hierarchy_edges": (jobs.hierarchy_edges_job, jobs.HIERARCHY_EDGES_SQL),
@@ -79,6 +79,10 @@ MORE_CASES = {
     "incremental_readings_batch": (jobs.incremental_readings_batch_job, jobs.INCREMENTAL_READINGS_BATCH_SQL),
     "incremental_batch_retry": (jobs.incremental_batch_retry_job, jobs.INCREMENTAL_READINGS_BATCH_SQL),
     "readings_backfill": (jobs.readings_backfill_job, jobs.READINGS_BACKFILL_SQL),
+    "readings_publish": (publish.readings_publish_job, publish.READINGS_PUBLISH_SQL),
+    "masked_release": (publish.masked_release_job, publish.MASKED_RELEASE_SQL),
+    "manifest_gap_fill": (jobs.manifest_gap_fill_job, incremental.MANIFEST_GAP_FILL_SQL),
+    "register_repair": (register.register_repair_job, jobs.REGISTER_REPAIR_SQL),
 }
 
 

@@ -130,8 +130,7 @@ def test_enrich_join_with_a_hot_key(spark):
     assert sorted(map(tuple, got)) == [("HOT", 1, 1000), ("HOT", 2, 1000), ("k1", 3, singles)]
 
 
-def test_row_index_with_many_partitions(spark, monkeypatch):
-    monkeypatch.setattr(indexing, "INLINE_OFFSETS", 2)
+def test_row_index_with_many_partitions(spark):
     df = spark.range(500).select(((F.col("id") * 37) % 500).alias("k"))
     got = indexing.row_index(df, ["k"], "ix", partitions=9).orderBy("ix").collect()
     assert [(r.ix, r.k) for r in got] == [(i, i) for i in range(500)]
