@@ -101,7 +101,7 @@ def test_profile_resynthesis_keeps_the_mixes(spark):
         F.when(F.col("id") % 5 == 0, F.lit("ES")).otherwise(F.lit("AC")).alias("read_type_flg"),
         F.lit("CUMT").alias("uom_cd"), F.lit(None).cast("string").alias("reader_rem_cd"),
     )
-    out = resynthesis.reading_profile_resynthesis(spark, src, None, n=n, seed=4)
+    out = resynthesis.reading_profile_resynthesis(spark, src, n=n, seed=4)
     assert out.columns == READINGS_SCHEMA.fieldNames() and out.count() == n
     shares = {r.mtr_id_nbr: r["count"] / n for r in out.groupBy("mtr_id_nbr").count().collect()}
     assert abs(shares["HOT"] - 0.25) < 5 * (0.25 * 0.75 / n) ** 0.5
@@ -136,6 +136,36 @@ def test_rate_resynthesis_follows_each_meter(spark):
                      (F.col("read_dttm") >= F.lit(dt.datetime(2026, 3, 11)))).count() == 0
 
 
+def test_profile_resynthesis_follows_a_skewed_value(spark):
+    from synthgrid.plans import resynthesis
+
+    # Nine in ten values are below 100; one outlier is very large.  A fifth of the meters is null.
+    rows = [(i, 1, dt.datetime(2026, 1, 1), "c", None if i % 5 == 0 else "A", 1,
+             "999999999999999.000000" if i == 7 else f"{i % 100 if i % 10 else 5000 + i}.000000", "AC", "CUMT", None)
+            for i in range(3000)]
+    out = resynthesis.reading_profile_resynthesis(spark, spark.createDataFrame(rows, READINGS_SCHEMA), n=4000, seed=4)
+    value = F.col("reg_reading").cast("double")
+    small, large, null = out.agg(F.avg((value < 100).cast("int")), F.avg((value > 10_000).cast("int")),
+                                 F.avg(F.col("mtr_id_nbr").isNull().cast("int"))).first()
+    assert abs(small - 0.9) < 0.03 and large < 0.01 and abs(null - 0.2) < 0.03
+
+
+def test_rate_resynthesis_keeps_clock_hours_for_any_period(spark):
+    from synthgrid.plans import resynthesis
+
+    rows = [(day * 100 + k, 1, dt.datetime(2026, 1, 1 + day, 6 if k < 60 else 12, k % 60), "c", "A", 1, "1.000000", "AC", "CUMT",
+             None) for day in range(20) for k in range(90)]
+    readings = spark.createDataFrame(rows, READINGS_SCHEMA)
+    register = spark.createDataFrame([("A",)], "meter_id_nbr string")
+    start, end = dt.datetime(2026, 3, 1, 12, 30), dt.datetime(2026, 3, 4, 6, 15)
+    out = resynthesis.meter_rate_resynthesis(spark, readings, register, start=start, end=end, seed=2).collect()
+    assert {r.read_dttm.hour for r in out} == {6, 12} and all(start <= r.read_dttm < end for r in out)
+    assert len({r.reading_id for r in out}) == len(out)
+    # 2.25 mornings of 60 readings and 2.5 noons of 30, over an observed span of 19.27 days for 20.
+    assert abs(len(out) - (2.25 * 60 + 2.5 * 30) * 20 / 19.27) < 3
+    assert any(r.read_dttm < start + dt.timedelta(minutes=30) for r in out)
+
+
 def test_distinct_meters_by_region_within_five_percent(spark):
     from compare import duck
     from conftest import data_dir
