@@ -1,7 +1,8 @@
-"""Connected components of a link table, by alternating star contractions."""
+"""Connected components: of a link table by alternating star contractions, and of a block of links in a task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = seen
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select("b", "b").distinct())
+
+
+def block_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as links ``a[i]``-``b[i]``, with one link from each node to its group's smallest."""
+    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = index[: len(a)], index[len(a) :]
+    group = np.arange(len(nodes))
+    while len(a):
+        low = np.minimum(group[a], group[b])
+        before = group.copy()
+        for ends in (a, b):
+            np.minimum.at(group, group[ends], low)
+            np.minimum.at(group, ends, low)
+        group = group[group]
+        if (group == before).all():
+            break
+    linked = np.flatnonzero(group != np.arange(len(nodes)))
+    return nodes[linked], nodes[group[linked]]

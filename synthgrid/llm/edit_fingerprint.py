@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthgrid.config import reliable_checkpoint
-from synthgrid.llm.components import connected_components
+from synthgrid.llm.components import block_stars, connected_components
 
 SLOTS = 128
 BANDS, BAND_SLOTS = 24, 6
+BUCKET_ROWS = 4096
 LOOK = 4
 _BLOCK_CHARS = 1 << 21
 _NO_ID = -(1 << 63)
@@ -159,22 +160,43 @@ def with_edits(docs: DataFrame) -> DataFrame:
     )
 
 
+def _links(rows, least: float):
+    """Links between the fingerprints of two blocks of a band's bucket, or within one, reduced to stars."""
+    import pandas as pd
+
+    marks = np.frombuffer(bytes.fromhex("".join(rows.fingerprint)), np.uint8).reshape(-1, SLOTS)
+    ids, side = rows.doc_id.to_numpy(), rows.side.to_numpy()
+    own = np.flatnonzero(side == 0)
+    other = np.flatnonzero(side == 1) if rows.a.iloc[0] != rows.b.iloc[0] else own
+    found = [(ids[:0], ids[:0])]
+    for first in range(0, len(own), 64):
+        some = own[first : first + 64]
+        near = (marks[some][:, None] == marks[other][None]).sum(axis=2) >= least * SLOTS
+        left, right = np.nonzero(near)
+        found.append((ids[some[left]], ids[other[right]]))
+    a, b = block_stars(*map(np.concatenate, zip(*found)))
+    return pd.DataFrame({"a": a, "b": b})
+
+
 def similar_groups(marks: DataFrame, least: float = 0.8) -> DataFrame:
     """``(doc_id, group_id)`` for ``marks(doc_id, fingerprint)``; group_id is the group's smallest doc_id.
 
-    Equal fingerprints are one class.  Each band reads its own sample of slots; classes that agree on a band are
-    compared with the smallest of them, and linked if ``least`` of all slots are equal.
+    Equal fingerprints are one class.  Each band reads its own sample of slots; all classes that agree on a band are
+    compared, and linked if ``least`` of all slots are equal.  A large bucket is cut into blocks, and each pair of blocks
+    is compared by a task of its own that returns at most one link per class.
     """
     classes = reliable_checkpoint(marks.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     random = np.random.default_rng(13)
     byte = lambda slot: F.substring("fingerprint", 2 * int(slot) + 1, 2)
     bands = [F.concat(*[byte(slot) for slot in random.choice(SLOTS, BAND_SLOTS, replace=False)]) for _ in range(BANDS)]
     keyed = classes.select("doc_id", "fingerprint", F.posexplode(F.array(*bands)).alias("band", "key"))
-    first = keyed.groupBy("band", "key").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n"))
-    pairs = keyed.join(first.where("n > 1"), ["band", "key"]).where("doc_id <> first.doc_id")
-    slots = F.sequence(F.lit(1), F.lit(2 * SLOTS - 1), F.lit(2))
-    same = F.size(F.filter(slots, lambda i: F.substring("fingerprint", i, F.lit(2)) == F.substring("first.fingerprint", i, F.lit(2))))
-    links = pairs.where(same >= least * SLOTS).select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
+    buckets = keyed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BUCKET_ROWS)
+    placed = keyed.join(buckets, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).select(
+        "band", "key", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"),
+        (F.col("block") > F.col("with")).cast("int").alias("side"), "doc_id", "fingerprint")
+    links = paired.groupBy("band", "key", "a", "b").applyInPandas(lambda rows: _links(rows, least), "a bigint, b bigint")
     groups = connected_components(links)
     labels = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("group_id")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm.blocks import text_blocks
-from synthgrid.llm.components import connected_components
+from synthgrid.llm.components import block_stars, connected_components
 
 LEVEL_BITS = 4
 NODE_ROWS = 1 << 14
@@ -165,22 +165,8 @@ def _join_nodes(rows, budget: int):
     left, right = own.fingerprint.to_numpy().view(np.uint64), other.fingerprint.to_numpy().view(np.uint64)
     order_a, order_b = np.argsort(left), np.argsort(right)
     a, b = _descend(left[order_a], right[order_b], budget)
-    ids = np.concatenate([own.doc_id.to_numpy(), other.doc_id.to_numpy()])
-    nodes, index = np.unique(ids, return_inverse=True)
-    a, b = index[order_a[a]], index[len(left) + order_b[b]]
-    a, b = a[a != b], b[a != b]
-    group = np.arange(len(nodes))
-    while len(a):
-        low = np.minimum(group[a], group[b])
-        before = group.copy()
-        for ends in (a, b):
-            np.minimum.at(group, group[ends], low)
-            np.minimum.at(group, ends, low)
-        group = group[group]
-        if (group == before).all():
-            break
-    linked = np.flatnonzero(group != np.arange(len(nodes)))
-    return pd.DataFrame({"a": nodes[linked], "b": nodes[group[linked]]})
+    a, b = block_stars(own.doc_id.to_numpy()[order_a[a]], other.doc_id.to_numpy()[order_b[b]])
+    return pd.DataFrame({"a": a, "b": b})
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -121,6 +121,21 @@ def test_edit_fingerprints_follow_edits(docs):
     assert rows.near_edited[:60].mean() > 0.6 > 0.3 > rows.near_next[:60].mean()
 
 
+@pytest.mark.parametrize("block", [4096, 3])
+def test_similar_groups_lose_no_link_within_a_band(spark, monkeypatch, block):
+    monkeypatch.setattr(edit_fingerprint, "BUCKET_ROWS", block)
+    # Each fingerprint differs from the one before in 20 slots, so only neighbours in the chain are alike.
+    chain = [np.zeros(edit_fingerprint.SLOTS, np.uint8)]
+    for step in range(1, 6):
+        chain.append(chain[-1].copy())
+        chain[-1][20 * (step - 1) : 20 * step] = step
+    order = [3, 0, 5, 1, 4, 2]
+    frame = spark.createDataFrame([(order[i], mark.tobytes().hex()) for i, mark in enumerate(chain)]
+                                  + [(9, (chain[0] + 77).tobytes().hex())], "doc_id long, fingerprint string")
+    groups = {row.doc_id: row.group_id for row in edit_fingerprint.similar_groups(frame).collect()}
+    assert groups == dict.fromkeys(range(6), 0) | {9: 9}
+
+
 def test_similar_groups_join_equal_and_edited_texts(spark):
     text = " ".join(f"word{i}" for i in range(400))
     marks = edit_fingerprint.fingerprints([text, text, text.replace("word200", "other"), text[::-1]])
