@@ -207,12 +207,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest doc_id; all columns stay.
 
-    Copies of a row under one doc_id are one document and come out once.
+    Rows that repeat both doc_id and text come out once.  Different texts under one doc_id are kept or dropped
+    together, and texts without a doc_id stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
     kept = docs.join(extra, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    return kept.dropDuplicates(["doc_id"]) if "doc_id" in docs.columns and _repeats(docs) else kept
+    return kept.dropDuplicates(["doc_id", "text"]) if _repeats(docs) else kept
 
 
 def _repeats(docs: DataFrame) -> bool:
