@@ -160,45 +160,63 @@ def with_edits(docs: DataFrame) -> DataFrame:
     )
 
 
-def _links(rows, least: float):
-    """Links between the fingerprints of two blocks of a band's bucket, or within one, reduced to stars."""
-    import pandas as pd
-
-    marks = np.frombuffer(bytes.fromhex("".join(rows.fingerprint)), np.uint8).reshape(-1, SLOTS)
-    ids, side = rows.doc_id.to_numpy(), rows.side.to_numpy()
-    own = np.flatnonzero(side == 0)
-    other = np.flatnonzero(side == 1) if rows.a.iloc[0] != rows.b.iloc[0] else own
+def _links(rows: pa.Table, least: float) -> pa.Table:
+    """Links within whole pairs of blocks, reduced to a star for each pair and group of linked fingerprints."""
+    rows = rows.sort_by([("bucket", "ascending"), ("a", "ascending"), ("b", "ascending")]).combine_chunks()
+    marks = np.frombuffer(bytes.fromhex("".join(rows.column("fingerprint").to_pylist())), np.uint8).reshape(-1, SLOTS)
+    ids, side, bucket, a, b = (rows.column(name).to_numpy() for name in ("doc_id", "side", "bucket", "a", "b"))
+    new = (np.diff(bucket) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0)
+    cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(ids)]
     found = [(ids[:0], ids[:0])]
-    for first in range(0, len(own), 64):
-        some = own[first : first + 64]
-        near = (marks[some][:, None] == marks[other][None]).sum(axis=2) >= least * SLOTS
-        left, right = np.nonzero(near)
-        found.append((ids[some[left]], ids[other[right]]))
-    a, b = block_stars(*map(np.concatenate, zip(*found)))
-    return pd.DataFrame({"a": a, "b": b})
+    for low, high in zip(cuts, cuts[1:]):
+        own = low + np.flatnonzero(side[low:high] == 0)
+        other = own if a[low] == b[low] else low + np.flatnonzero(side[low:high] == 1)
+        near = [(ids[:0], ids[:0])]
+        for first in range(0, len(own), 64):
+            some = own[first : first + 64]
+            left, right = np.nonzero((marks[some][:, None] == marks[other][None]).sum(axis=2) >= least * SLOTS)
+            near.append((ids[some[left]], ids[other[right]]))
+        found.append(block_stars(*map(np.concatenate, zip(*near))))
+    return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
 
 
 def similar_groups(marks: DataFrame, least: float = 0.8) -> DataFrame:
-    """``(doc_id, group_id)`` for ``marks(doc_id, fingerprint)``; group_id is the group's smallest doc_id.
+    """``marks`` with ``group_id``, the smallest doc_id that a row's ``fingerprint`` is linked to, its own included.
 
     Equal fingerprints are one class.  Each band reads its own sample of slots; all classes that agree on a band are
     compared, and linked if ``least`` of all slots are equal.  A large bucket is cut into blocks, and each pair of blocks
-    is compared by a task of its own that returns at most one link per class.
+    is compared within a task that returns at most one link per class.  Rows without a doc_id get the group of their
+    fingerprint, or null if no row with an id shares it.
     """
     classes = reliable_checkpoint(marks.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     random = np.random.default_rng(13)
     byte = lambda slot: F.substring("fingerprint", 2 * int(slot) + 1, 2)
-    bands = [F.concat(*[byte(slot) for slot in random.choice(SLOTS, BAND_SLOTS, replace=False)]) for _ in range(BANDS)]
-    keyed = classes.select("doc_id", "fingerprint", F.posexplode(F.array(*bands)).alias("band", "key"))
-    buckets = keyed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    bands = [
+        F.xxhash64(F.lit(band), *[byte(slot) for slot in random.choice(SLOTS, BAND_SLOTS, replace=False)])
+        for band in range(BANDS)
+    ]
+    keyed = classes.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
+    buckets = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    placed = reliable_checkpoint(keyed.join(buckets, "bucket"))
     blocks = F.ceil(F.col("n") / BUCKET_ROWS)
-    placed = keyed.join(buckets, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).select(
-        "band", "key", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"),
-        (F.col("block") > F.col("with")).cast("int").alias("side"), "doc_id", "fingerprint")
-    links = paired.groupBy("band", "key", "a", "b").applyInPandas(lambda rows: _links(rows, least), "a bigint, b bigint")
+    paired = (
+        placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+        .select(
+            "doc_id", "bucket", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"),
+            (F.col("block") > F.col("with")).cast("int").alias("side"),
+        )
+    )
+    # Small buckets share a task's call, as each call has a cost of its own.
+    calls = max(1, -(-placed.count() // BUCKET_ROWS))
+    links = (
+        paired.join(classes, "doc_id")
+        .groupBy(F.pmod(F.xxhash64("bucket", "a", "b"), F.lit(calls)))
+        .applyInArrow(lambda rows: _links(rows, least), "a bigint, b bigint")
+    )
     groups = connected_components(links)
     labels = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("group_id")
     )
-    return marks.join(labels, "fingerprint", "left").select("doc_id", "group_id")
+    others = [name for name in marks.columns if name != "group_id"]
+    return marks.select(others).join(labels, "fingerprint", "left").select(*others, "group_id")

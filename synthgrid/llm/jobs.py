@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synthgrid.config import reliable_checkpoint
 from synthgrid.llm import (
     edit_fingerprint,
     language,
@@ -93,5 +94,6 @@ def vector_top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edit_fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's fingerprint beside that of its edited text and of the next document."""
-    return edit_fingerprint.with_edits(_table(spark, tables_dir, "documents"))
+    """Each document's fingerprint, its likeness to the edited text and the next document, and its group of similar texts."""
+    marks = reliable_checkpoint(edit_fingerprint.with_edits(_table(spark, tables_dir, "documents")))
+    return edit_fingerprint.similar_groups(marks)
