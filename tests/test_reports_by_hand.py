@@ -86,6 +86,12 @@ def test_batch_reports(readings, manifest):
     assert rows_of(batches.late_readings(readings, manifest)) == [(6, 2, at(1, 9), at(2), 15 * 3600)]
 
 
+def test_location_rollup(readings, register):
+    # Both meters that share identifier S count its reading.
+    assert rows_of(analytics.readings_by_location_rollup(readings, register)) == [
+        (0, None, None, None, 7), (1, "R", None, None, 7), (2, "R", "D", None, 7), (3, "R", "D", "C1", 6), (3, "R", "D", "C2", 1)]
+
+
 def test_location_reports(spark, register):
     lists = [(1, 0, "", ["R"]), (2, 1, "R", ["D"]), (3, 2, "D", ["C1", "C3"]), (4, 3, "C1", ["1"]), (5, 3, "C3", ["2"]),
              (6, 4, "1", ["p"]), (7, 4, "2", ["q"]), (8, 5, "p", ["l"]), (9, 5, "q", ["l", "m", "m", "m"])]
