@@ -45,9 +45,12 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {"": b""}
 
     def _learn(self, word: str) -> bytes:
-        """Ids of a word in lower case: its letters, then the marks that follow them, are merged apart."""
+        """Ids of a word in lower case: its letters, then the marks that follow them, are merged apart.
+
+        Marks after another symbol, as in ``dogs'.``, are merged with it, so such a word is encoded whole.
+        """
         stem = word.rstrip(_MARKS)
-        if stem != word and stem in self.words:
+        if stem != word and stem[-1:].isalnum() and stem in self.words:
             ids = self.words[stem] + (self.words.get(word[len(stem) :]) or self._learn_other(word[len(stem) :]))
         elif stem.isalpha() and max(stem) < "\u0250":
             raw = stem if stem.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, stem.encode()))

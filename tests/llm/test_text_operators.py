@@ -104,6 +104,17 @@ def test_word_cache_encodes_like_the_tokenizer():
         assert np.frombuffer(words.encode(text), "<u4").tolist() == want
 
 
+@pytest.mark.parametrize("end", ["'", "\\", "’", "”", "»", "…"])
+def test_known_word_before_a_symbol_and_marks_encodes_whole(end):
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = f"dogs{end} dogs{end}. dogs{end}, dogs. 7 7{end} 7{end}). 7."
+    for word in text.split():  # one by one, so that each word's beginning is known before it
+        want = words.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(word), "<u4").tolist() == want
+    want = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == want
+
+
 def test_top_k_matches_brute_force(spark):
     points = np.random.default_rng(2).integers(-9, 9, (300, 5))
     points[50:90] = points[50]  # many equal scores
