@@ -192,6 +192,34 @@ def test_raking_meets_every_margin(spark):
         assert np.allclose(shares, 1 / len(shares), atol=0.01)
 
 
+def _cells(spark, shares):
+    """Cells of three equal sources and two topics, with language x, y, ... holding the given shares."""
+    rows = [(s, "xyzw"[i], t, int(n * 1000 * (1 + (s == "a") * (t == "0")))) for s in "abc" for i, n in enumerate(shares) for t in "01"]
+    return spark.createDataFrame(rows, "source string, lang string, topic string, tokens bigint")
+
+
+def test_drawn_shares_meet_every_target(spark):
+    cells = _cells(spark, [60, 22, 18])
+    targets = {name: mixing.tempered_targets(cells, name, 0.7) for name in mixing.MARGINS}
+    targets["source"] = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.2)], "source string, target double")
+    chances = mixing.draw_chances(mixing.rake(cells, targets), targets, 0.7)
+    rows = chances.toPandas()
+    assert rows.probability.max() == 1 and abs((rows.tokens * rows.probability).sum() / rows.tokens.sum() - 0.7) < 0.005
+    shares = mixing.drawn_shares(chances, targets).toPandas()
+    assert len(shares) == 8 and np.allclose(shares.drawn, shares.target, rtol=0.01)
+
+
+def test_target_beyond_all_tokens_is_drawn_whole_and_told(spark):
+    cells = _cells(spark, [90, 6, 3, 1])
+    targets = {name: mixing.tempered_targets(cells, name, 0.7) for name in mixing.MARGINS}
+    shares = mixing.drawn_shares(mixing.draw_chances(mixing.rake(cells, targets), targets, 0.7), targets).toPandas()
+    lang = shares[shares.margin == "lang"].set_index("value")
+    assert lang.whole.to_dict() == {"x": False, "y": True, "z": True, "w": True}
+    assert np.allclose(lang.drawn[["y", "z", "w"]], [0.06 / 0.7, 0.03 / 0.7, 0.01 / 0.7], rtol=0.01)
+    rest = shares[shares.margin != "lang"]
+    assert np.allclose(rest.drawn, rest.target, rtol=0.01)
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (
