@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm.blocks import text_blocks
 from synthgrid.llm.components import block_stars, connected_components
+from synthgrid.operators.indexing import row_index_with_count
 
 LEVEL_BITS = 4
 NODE_ROWS = 1 << 14
@@ -205,16 +206,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id; all columns stay.
+    """``docs`` with one row of each group, the one with the smallest doc_id; all columns stay.
 
-    Rows that repeat both doc_id and text come out once.  Different texts under one doc_id are kept or dropped
-    together, and texts without a doc_id stay.
+    Where ids are null or repeated, each row is judged by its own text, and rows without an id come last.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    kept = docs.join(extra, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]) if _repeats(docs) else kept
+    if _identified(docs):
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        rows, _ = row_index_with_count(docs.withColumn("_nameless", F.col("doc_id").isNull()), ["_nameless", "doc_id", "text"], "_row")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
-def _repeats(docs: DataFrame) -> bool:
-    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+def _identified(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()

@@ -84,10 +84,17 @@ def test_near_duplicates_go_but_no_other_text_does(spark):
     texts = ["one two three four", "five six seven eight", "nine ten eleven twelve", "red green blue grey"]
     rows = [(1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[2])]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    want = [(1, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[2])]
+    want = [(1, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3])]
     assert Counter(map(tuple, kept.collect())) == Counter(want)
 
 
+def test_only_the_copied_text_under_a_shared_id_goes(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[1])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, texts[0]), (2, texts[1]), (None, texts[2])])
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     rows = packing.pack_documents(docs, most=64).toPandas()
     assert rows.groupby("doc_id").length.sum().gt(0).all() and rows.doc_id.nunique() == docs.count()
