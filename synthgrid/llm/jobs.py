@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,20 @@ from pyspark.sql import functions as F
 
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm import (
+    alignment,
     edit_fingerprint,
     language,
     line_dedup,
     lm_scoring,
     mixing,
     packing,
+    private_data,
+    private_examples,
     quality,
     repeats,
     simhash,
     vector_search,
+    whitening,
 )
 
 
@@ -97,3 +102,33 @@ def edit_fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint, its likeness to the edited text and the next document, and its group of similar texts."""
     marks = reliable_checkpoint(edit_fingerprint.with_edits(_table(spark, tables_dir, "documents")))
     return edit_fingerprint.similar_groups(marks)
+
+
+def whitened_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whitened_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual its token pairs are in the corpus.
+
+    The vocabularies lie in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    groups = alignment.token_groups(
+        _table(spark, tables_dir, "documents"),
+        posixpath.join(folder, "byte_bpe_50k.json"), posixpath.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_counts(groups.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def private_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and places of the usual forms, and all spans that were found."""
+    field = private_data.learn(private_examples.labelled_examples(spark))
+    found = private_data.with_private_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"), field)
+    usual = F.col("private.usual")
+    counts = [F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{name}")
+              for kind, name in enumerate(private_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(private_data.written(usual), 256).alias("base_sha256"),
+                        private_data.written(F.concat(usual, "private.added")).alias("spans"))
