@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm.blocks import text_blocks
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+#: Texts whose links are summed at a time.
+_SUMMED_ROWS = 500
 #: The split pattern of byte-level vocabularies.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer texts without a break are left to the slower encoder, which needs no stack for them.
@@ -56,12 +59,16 @@ def byte_level(path: str) -> Vocabulary:
     special = {token["id"] for token in stored["added_tokens"]}
     ranks = {bytes(map(letters.__getitem__, word)): i for word, i in stored["model"]["vocab"].items() if i not in special}
     fast = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+
+    @cache
+    def plain() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [fast.encode_ordinary(" " + text) if len(text) < _LONG_TEXT
-                else plain.encode(" " + text, add_special_tokens=False).ids for text in texts]
+                else plain().encode(" " + text, add_special_tokens=False).ids for text in texts]
 
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, i in ranks.items():
@@ -213,12 +220,14 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     @F.arrow_udf("struct<n_links:bigint,n_best:bigint,count_sum:bigint>")
     def summed(links: pa.Array) -> pa.Array:
         known, counts, best = shared.value
-        at = np.searchsorted(known, links.flatten().to_numpy())
-        sizes = pc.fill_null(pc.list_value_length(links), 0).to_numpy()
-        cuts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[cuts])
-        columns = [np.diff(cuts), total(best[at]), total(counts[at])] if len(known) else [np.diff(cuts)] * 3
-        return pa.StructArray.from_arrays([pa.array(x) for x in columns], ["n_links", "n_best", "count_sum"])
+        sums = [np.zeros((0, 3), np.int64)]
+        for first in range(0, len(links), _SUMMED_ROWS):
+            part = links[first : first + _SUMMED_ROWS]
+            at = np.searchsorted(known, part.flatten().to_numpy())
+            cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(part).to_numpy(), dtype=np.int64)])
+            total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[cuts])
+            sums.append(np.stack([np.diff(cuts), total(best[at]), total(counts[at])], axis=1))
+        return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(sums).T)), ["n_links", "n_best", "count_sum"])
 
     names = [c for c in aligned.columns if c != "links"]
     return aligned.select(*names, summed("links").alias("_sums")).select(*names, "_sums.*")
