@@ -23,6 +23,8 @@ per-batch driver work is limited to one small manifest row per batch.
 from __future__ import annotations
 
 import datetime as _dt
+import posixpath
+import time
 from typing import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -67,34 +69,108 @@ def next_batch_id(manifest: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def claim_batch_ids(spark: SparkSession, manifest_path: str, feed_id: int, count: int) -> list[int]:
-    """``count`` ascending batch ids above every id in the manifest, which no other feed will take.
+#: Stores on which two writers can both make the same file: claims would not be safe there.
+_NO_EXCLUSIVE_CREATE = {"s3", "s3a", "s3n"}
+#: Seconds that a claim which another writer has opened may stay without content.
+_CLAIM_WAIT = 10
 
-    A claim is a small file beside the manifest, made only if absent (atomic on HDFS and local disks).  Claims that
-    the feed left when a run stopped are taken up again, so the next run rewrites the same batches.
-    """
-    jvm = spark._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{manifest_path.rstrip('/')}-claims")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    batch_id, claimed = next_batch_id(read_manifest(spark, manifest_path)), []
-    while len(claimed) < count:
-        claim = jvm.org.apache.hadoop.fs.Path(folder, str(batch_id))
+
+class _Claims:
+    """Small files beside the manifest, each made only if absent, that hold a few whole numbers."""
+
+    def __init__(self, spark: SparkSession, manifest_path: str) -> None:
+        self._jvm = spark._jvm
+        self._folder = f"{manifest_path.rstrip('/')}-claims"
+        folder = self._path("")
+        self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        scheme = self._files.getUri().getScheme()
+        if scheme in _NO_EXCLUSIVE_CREATE:
+            raise ValueError(f"{manifest_path}: a {scheme} store cannot create a file only if absent; "
+                             "keep the manifest on HDFS or another store that can")
+
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(posixpath.join(self._folder, name) if name else self._folder)
+
+    def add(self, name: str, numbers: Sequence[int]) -> bool:
+        """Makes the file ``name``; False if there is one."""
         try:
-            out = files.create(claim, False)
-            out.writeLong(feed_id)
-            out.close()
-            claimed.append(batch_id)
+            out = self._files.create(self._path(name), False)
         except Py4JJavaError:
-            if not files.exists(claim):
-                raise
-            # A claim still being written is another feed's: one feed has one writer.
-            if files.getFileStatus(claim).getLen() == 8:
-                held = files.open(claim)
-                if held.readLong() == feed_id:
-                    claimed.append(batch_id)
-                held.close()
-        batch_id += 1
-    return claimed
+            if self._files.exists(self._path(name)):
+                return False
+            raise
+        for number in numbers:
+            out.writeLong(number)
+        out.close()
+        return True
+
+    def read(self, name: str, count: int) -> list[int] | None:
+        """The numbers in the file ``name``; None if there is no such file."""
+        path = self._path(name)
+        if not self._files.exists(path):
+            return None
+        waited = 0.0
+        while self._files.getFileStatus(path).getLen() < 8 * count:
+            if waited > _CLAIM_WAIT:
+                raise RuntimeError(f"{path.toString()} is unfinished: delete it if no run is writing it")
+            time.sleep(0.1)
+            waited += 0.1
+        held = self._files.open(path)
+        numbers = [held.readLong() for _ in range(count)]
+        held.close()
+        return numbers
+
+    def last_id_claim(self, at: int) -> str | None:
+        """The claim of batch ids with the largest first id up to ``at``."""
+        if not self._files.exists(self._path("")):
+            return None
+        names = [status.getPath().getName() for status in self._files.listStatus(self._path(""))]
+        return max((name for name in names if name.isdigit() and int(name) <= at), key=int, default=None)
+
+
+def claim_batch_ids(spark: SparkSession, manifest_path: str, feed_id: int, count: int) -> int:
+    """The first of ``count`` batch ids in a row, above every id in the manifest, which no other feed will take.
+
+    However many ids it covers, a claim is one file, named by its first id.  A claim of as many ids that the feed left
+    when a run stopped is taken up again, so the next run rewrites the same batches.
+    """
+    claims = _Claims(spark, manifest_path)
+    batch_id = next_batch_id(read_manifest(spark, manifest_path))
+    if not count:
+        return batch_id
+    before = claims.last_id_claim(batch_id - 1)
+    if before:
+        batch_id = max(batch_id, int(before) + claims.read(before, 2)[1])
+    while not claims.add(str(batch_id), [feed_id, count]):
+        if (held := claims.read(str(batch_id), 2)) == [feed_id, count]:
+            break
+        batch_id += held[1]
+    return batch_id
+
+
+def planned_batches(spark: SparkSession, manifest_path: str, feed_id: int, start: _dt.datetime, end: _dt.datetime,
+                    length: _dt.timedelta) -> list[tuple[int, _dt.datetime, _dt.datetime]]:
+    """``(batch_id, window_start, window_end)`` of all windows of a backfill, the same ids in every run of it.
+
+    The first run reserves ids for all windows, so a window that is missing later still has its place among the
+    others.  A run to a later end reserves more, and cuts the window in which the earlier end lies.
+    """
+    claims, out, at = _Claims(spark, manifest_path), [], start
+    seconds = lambda moment: (moment - _dt.datetime(1970, 1, 1)) // _dt.timedelta(microseconds=1)
+    windows = backfill_windows(start, end, length)
+    while at < end:
+        name = f"backfill-{feed_id}-{seconds(start)}-{length // _dt.timedelta(microseconds=1)}-{seconds(at)}"
+        known = claims.read(name, 2)
+        if known is None:
+            parts = [(max(s, at), e) for s, e in windows if e > at]
+            known = [claim_batch_ids(spark, manifest_path, feed_id, len(parts)), seconds(end)]
+            claims.add(name, known)
+        first, until = known[0], _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=known[1])
+        planned = backfill_windows(start, max(until, end), length)
+        parts = [(max(s, at), min(e, until)) for s, e in planned if e > at and s < until]
+        out += [(first + i, s, min(e, end)) for i, (s, e) in enumerate(parts) if s < end]
+        at = until
+    return out
 
 
 def generate_batches(register: DataFrame, windows: DataFrame, *, seed: int) -> DataFrame:
@@ -193,25 +269,22 @@ def _manifest_row(batch_id: int, feed_id: int, start: _dt.datetime, end: _dt.dat
 
 
 def run_batches(spark: SparkSession, register: DataFrame, manifest_path: str, data_root: str, *,
-                feed_id: int, windows: Sequence[tuple[_dt.datetime, _dt.datetime]], rows: int, seed: int,
+                feed_id: int, batches: Sequence[tuple[int, _dt.datetime, _dt.datetime]], rows: int, seed: int,
                 commit: bool = True, logged_at: _dt.datetime | None = None) -> list[tuple]:
-    """Write one batch per window, then append their committed manifest rows.
+    """Write ``batches(batch_id, window_start, window_end)``, then append their committed manifest rows.
 
-    Batch ids continue above every id in the manifest.  ``rows`` is one number
-    for all windows.  ``commit=False`` stops after the data write, as a run
+    ``rows`` is one number for all batches.  ``commit=False`` stops after the data write, as a run
     that died before its ledger write.  Returns the manifest rows (appended or not).
     """
     if rows < 0:
         raise ValueError(f"rows must be >= 0, got {rows}")
-    for start, end in windows:
+    for _, start, end in batches:
         draws.whole_seconds(start, end)
-    ids = claim_batch_ids(spark, manifest_path, feed_id, len(windows))
-    numbered = [(batch_id, s, e) for batch_id, (s, e) in zip(ids, windows)]
-    if numbered:
-        table = spark.createDataFrame([(*batch, rows) for batch in numbered], WINDOW_COLUMNS)
+    if batches:
+        table = spark.createDataFrame([(*batch, rows) for batch in batches], WINDOW_COLUMNS)
         write_batches(generate_batches(register, table, seed=seed), data_root)
     stamp = logged_at or _dt.datetime.now().replace(microsecond=0)
-    manifest_rows = [_manifest_row(b, feed_id, s, e, rows, seed, stamp) for b, s, e in numbered]
+    manifest_rows = [_manifest_row(b, feed_id, s, e, rows, seed, stamp) for b, s, e in batches]
     if commit and manifest_rows:
         append_manifest(spark, manifest_path, manifest_rows)
     return manifest_rows
@@ -227,7 +300,8 @@ def incremental_readings_batch(spark: SparkSession, register: DataFrame, manifes
         raise ValueError(f"feed {feed_id} has no committed batch and no initial start was given")
     if start >= end:
         raise ValueError(f"empty window: start {start} is not before end {end}")
-    (row,) = run_batches(spark, register, manifest_path, data_root, feed_id=feed_id, windows=[(start, end)],
+    batch_id = claim_batch_ids(spark, manifest_path, feed_id, 1)
+    (row,) = run_batches(spark, register, manifest_path, data_root, feed_id=feed_id, batches=[(batch_id, start, end)],
                          rows=rows, seed=seed, commit=commit, logged_at=logged_at)
     return batch_rows(spark, data_root, row[0])
 
@@ -284,15 +358,23 @@ def readings_backfill(spark: SparkSession, register: DataFrame, manifest_path: s
                       rows: int, seed: int, logged_at: _dt.datetime | None = None) -> DataFrame:
     """Generate every missing window of [start, end) as one batch each; return the feed's manifest rows.
 
-    Time that the feed's committed windows cover is skipped, so a rerun after a
-    stop resumes at the first missing time, and a run to a later end completes
-    a window that an earlier end cut short.
+    Time that the feed's committed windows cover is skipped, so a rerun after a stop fills whatever window is missing,
+    under the id that the first run reserved for it: ids ascend with time.  Only where other jobs of the feed have
+    committed parts of a window, its second and later missing parts get ids above all others.
     """
-    manifest = read_manifest(spark, manifest_path)
-    done = [tuple(r) for r in manifest.where((F.col("feed_id") == feed_id) & (F.col("status") == "committed"))
-            .select("window_start", "window_end").distinct().collect()]
-    missing = uncovered(backfill_windows(start, end, window), done)
-    run_batches(spark, register, manifest_path, data_root, feed_id=feed_id, windows=missing, rows=rows,
+    planned = planned_batches(spark, manifest_path, feed_id, start, end, window)
+    committed = read_manifest(spark, manifest_path).where((F.col("feed_id") == feed_id) & (F.col("status") == "committed"))
+    rows_done = committed.select("batch_id", "window_start", "window_end").distinct().collect()
+    done, used = [tuple(r)[1:] for r in rows_done], {r.batch_id for r in rows_done}
+    batches, more = [], []
+    for batch_id, *whole in planned:
+        for part in uncovered([tuple(whole)], done):
+            (more if batch_id in used else batches).append((batch_id, *part))
+            used.add(batch_id)
+    if more:
+        first = claim_batch_ids(spark, manifest_path, feed_id, len(more))
+        batches += [(first + i, *part) for i, (_, *part) in enumerate(more)]
+    run_batches(spark, register, manifest_path, data_root, feed_id=feed_id, batches=batches, rows=rows,
                 seed=seed, logged_at=logged_at)
     return (
         read_manifest(spark, manifest_path)
@@ -332,9 +414,9 @@ def fill_manifest_gaps(spark: SparkSession, register: DataFrame, manifest_path:
     Returns one row per gap.  A second run finds no gap and adds nothing.
     """
     gaps, count = row_index_with_count(manifest_gaps(read_manifest(spark, manifest_path)), ["feed_id", "window_start"], "_gap")
-    ids = claim_batch_ids(spark, manifest_path, GAP_WRITER, count)
-    numbered = reliable_checkpoint(gaps.join(spark.createDataFrame(list(enumerate(ids)), "_gap bigint, batch_id bigint"), "_gap")
-                                   .select("batch_id", "feed_id", "window_start", "window_end", "row_count"))
+    first = claim_batch_ids(spark, manifest_path, GAP_WRITER, count)
+    numbered = reliable_checkpoint(gaps.select((F.col("_gap") + first).alias("batch_id"), "feed_id", "window_start", "window_end",
+                                               "row_count"))
     if count:
         write_batches(generate_batches(register, numbered, seed=seed), data_root)
         stamp = logged_at or _dt.datetime.now().replace(microsecond=0)

@@ -158,6 +158,39 @@ def test_backfill_completes_a_window_that_was_cut_short(spark, scratch):
     assert incremental.visible_readings(spark, f"{root}/readings", f"{root}/manifest").count() == 25
 
 
+def test_backfill_gives_a_missing_window_its_place(spark, scratch):
+    root = _scratch(scratch, "missing")
+    manifest, data = f"{root}/manifest", f"{root}/readings"
+    incremental.init_manifest(spark, manifest)
+    day = lambda d: dt.datetime(2026, 1, d)
+    run = lambda end, length=2: incremental.readings_backfill(
+        spark, _register(spark), manifest, data, feed_id=1, start=day(1), end=day(end), window=dt.timedelta(days=length),
+        rows=5, seed=1).orderBy("window_start").collect()
+    first = run(9)
+    lost = incremental.read_manifest(spark, manifest).where(F.col("window_start").isin(day(3), day(5))).collect()
+    kept = incremental.read_manifest(spark, manifest).where(~F.col("window_start").isin(day(3), day(5))).collect()
+    assert len(lost) == len(kept) == 2
+    incremental.init_manifest(spark, manifest, spark.createDataFrame(kept, incremental.LEDGER_SCHEMA))
+    # Another feed takes ids in between; the lost windows come back under their old ids, and a later end goes on above.
+    incremental.incremental_readings_batch(spark, _register(spark), manifest, data, feed_id=2, rows=1, seed=1,
+                                           initial_start=day(1), end=day(2))
+    assert run(9) == first
+    later = run(14)
+    assert later[:4] == first and [r.batch_id for r in later] == sorted(r.batch_id for r in later)
+    assert [(r.window_start.day, r.window_end.day) for r in later[4:]] == [(9, 11), (11, 13), (13, 14)]
+    assert incremental.visible_readings(spark, data, manifest).count() == 5 * 7 + 1
+
+
+def test_claims_are_ranges_of_ids(spark, scratch):
+    manifest = f"{_scratch(scratch, 'claims')}/manifest"
+    incremental.init_manifest(spark, manifest)
+    claim = lambda feed, count: incremental.claim_batch_ids(spark, manifest, feed, count)
+    assert [claim(1, 1000), claim(2, 5), claim(1, 1000), claim(1, 3), claim(2, 5)] == [1, 1001, 1, 1006, 1001]
+    incremental.append_manifest(spark, manifest, [incremental._manifest_row(
+        500, 1, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2), 1, 1, dt.datetime(2026, 1, 2))])
+    assert claim(3, 1) == 1009
+
+
 def test_batches_of_two_feeds_of_no_rows_and_of_very_many(spark, scratch):
     root = _scratch(scratch, "feeds")
     manifest, data = f"{root}/manifest", f"{root}/readings"
