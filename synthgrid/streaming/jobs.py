@@ -14,11 +14,14 @@ wall-clock digits, which moves no hour on daylight-saving days.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from synthgrid.sources.csv_io import READ_OPTIONS, _NULL_SENTINEL
-from synthgrid.tables import ENRICH_COLUMNS, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_SCHEMA
+from synthgrid.tables import ENRICH_COLUMNS, MANIFEST_SCHEMA, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_SCHEMA
 
 
 def _epoch_ntz() -> F.Column:
@@ -135,3 +138,103 @@ def feed_marks_stream(spark: SparkSession, source: str, manifest: DataFrame, sin
         batch.write.mode("overwrite").parquet(sink)
 
     _run_with_disk_state(spark, per_feed.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+
+
+def release_committed_stream(spark: SparkSession, readings: str, manifest: str, sink: str, checkpoint: str, *,
+                             files_per_trigger: int | None = None) -> None:
+    """Append each reading once to ``sink`` when a committed manifest row of its batch has arrived.
+
+    Either stream may run ahead: readings wait for their batch, and committed batches for more readings, in the state
+    inside the checkpoint.  Nothing is forgotten, as copies and late rows may come at any time; the state holds one
+    entry per reading and is kept on disk.
+    """
+    arrived = reading_stream(spark, readings, files_per_trigger=files_per_trigger).dropDuplicates(["reading_id"])
+    reader = spark.readStream.schema(MANIFEST_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    committed = reader.parquet(manifest).where("status = 'committed'").select(
+        "batch_id", F.col("logged_at").alias("committed_at")).dropDuplicates(["batch_id"])
+    out = arrived.join(committed, "batch_id").select(*READINGS_COLUMNS, "committed_at")
+    _run_with_disk_state(spark, out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+
+
+COMMIT_RELEASE_SQL = """
+SELECT DISTINCT r.*, c.committed_at FROM readings r
+JOIN (SELECT batch_id, max(logged_at) AS committed_at FROM batch_manifest WHERE status = 'committed' GROUP BY 1) c USING (batch_id)
+"""
+
+
+def _reading_runs(readings: DataFrame, gap_seconds: int) -> DataFrame:
+    """``(mtr_id_nbr, first, last, readings)`` of readings that follow each other within the gap, late ones included.
+
+    A session ends where no event comes before the gap is over, so a microsecond more lets exactly the gap belong.
+    """
+    usable = readings.where(F.col("mtr_id_nbr").isNotNull() & F.col("read_dttm").isNotNull()).withColumn(
+        "_event", wall_clock_instant(F.col("read_dttm")))
+    return usable.groupBy("mtr_id_nbr", F.session_window("_event", f"{gap_seconds} seconds 1 microseconds")).agg(
+        F.min("read_dttm").alias("first"), F.max("read_dttm").alias("last"), F.count(F.lit(1)).alias("readings"))
+
+
+def _replace_sink(runs: DataFrame, report, sink: str, checkpoint: str) -> None:
+    """After every micro-batch, replace ``sink`` by ``report`` of all runs so far."""
+
+    def replace(batch: DataFrame, _epoch: int) -> None:
+        report(batch).write.mode("overwrite").parquet(sink)
+
+    _run_with_disk_state(runs.sparkSession, runs.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+
+
+def silences(runs: DataFrame, limit_seconds: int) -> DataFrame:
+    """``(mtr_id_nbr, silent_since, resumed_at)`` between the runs of each meter, and after its last one.
+
+    A last run is followed by a silence if the latest reading of all meters comes more than the limit after it.
+    """
+    latest = runs.agg(F.max("last").alias("_latest"))
+    following = F.lead("first").over(Window.partitionBy("mtr_id_nbr").orderBy("first"))
+    overdue = F.timestamp_add("SECOND", F.lit(limit_seconds), F.col("last")) < F.col("_latest")
+    return (runs.withColumn("resumed_at", following).join(F.broadcast(latest))
+            .where(F.col("resumed_at").isNotNull() | overdue)
+            .select("mtr_id_nbr", F.col("last").alias("silent_since"), "resumed_at"))
+
+
+def silence_alerts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
+                          limit: _dt.timedelta = _dt.timedelta(days=7), files_per_trigger: int | None = None) -> None:
+    """Keep ``sink`` the table of all meters' silences longer than ``limit``, as of the readings that have arrived.
+
+    The state is one entry for each run of readings without such a silence, so it stays small, and copies change
+    nothing.  A late reading joins or splits runs, and with them the alerts.
+    """
+    seconds = int(limit.total_seconds())
+    runs = _reading_runs(reading_stream(spark, source, files_per_trigger=files_per_trigger), seconds)
+    _replace_sink(runs, lambda batch: silences(batch.select("mtr_id_nbr", "first", "last"), seconds), sink, checkpoint)
+
+
+SILENCE_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT mtr_id_nbr, read_dttm FROM readings WHERE mtr_id_nbr IS NOT NULL AND read_dttm IS NOT NULL),
+n AS (SELECT mtr_id_nbr, read_dttm AS silent_since,
+             lead(read_dttm) OVER (PARTITION BY mtr_id_nbr ORDER BY read_dttm) AS resumed_at FROM r)
+SELECT * FROM n WHERE coalesce(resumed_at, (SELECT max(read_dttm) FROM r)) > silent_since + INTERVAL 7 DAY
+"""
+
+
+def reading_bursts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
+                          gap: _dt.timedelta = _dt.timedelta(minutes=10), files_per_trigger: int | None = None) -> None:
+    """Keep ``sink`` the table of all bursts: two or more readings of a meter, each within ``gap`` of the one before.
+
+    Bursts stay open in the state, so a late reading between two of them makes them one.
+    """
+    readings = reading_stream(spark, source, files_per_trigger=files_per_trigger).dropDuplicates(["reading_id"])
+    bursts = lambda batch: batch.where("readings > 1").select(
+        "mtr_id_nbr", F.col("first").alias("burst_start"), F.col("last").alias("burst_end"), "readings")
+    _replace_sink(_reading_runs(readings, int(gap.total_seconds())), bursts, sink, checkpoint)
+
+
+READING_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, mtr_id_nbr, read_dttm FROM readings
+           WHERE mtr_id_nbr IS NOT NULL AND read_dttm IS NOT NULL),
+s AS (SELECT *, coalesce(read_dttm > lag(read_dttm) OVER w + INTERVAL 10 MINUTE, true)::INT AS fresh FROM r
+      WINDOW w AS (PARTITION BY mtr_id_nbr ORDER BY read_dttm, reading_id)),
+b AS (SELECT *, sum(fresh) OVER (PARTITION BY mtr_id_nbr ORDER BY read_dttm, reading_id) AS burst FROM s)
+SELECT mtr_id_nbr, min(read_dttm) AS burst_start, max(read_dttm) AS burst_end, count(*) AS readings
+FROM b GROUP BY mtr_id_nbr, burst HAVING count(*) > 1
+"""
