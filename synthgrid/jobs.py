@@ -22,7 +22,7 @@ from synthgrid.operators import generate, hierarchy, indexing, relational, sampl
 from synthgrid.config import fresh_output_path
 from synthgrid.plans import analytics, batches, dimensions, incremental, quality, register
 from synthgrid.plans import readings as reading_plans
-from synthgrid.sources import csv_io
+from synthgrid.sources import csv_io, generated
 from synthgrid.tables import (EXPORT_HEADER, PATH_COLUMNS, READINGS_COLUMNS, READINGS_SCHEMA, REGISTER_COLUMNS,
                               REGISTER_SCHEMA, load)
 
@@ -621,6 +621,12 @@ def manifest_gap_fill_job(spark: SparkSession, d: str) -> DataFrame:
     return incremental.fill_manifest_gaps(spark, _register(spark, d), manifest_path, data_root, seed=SEED)
 
 
+def readings_source_job(spark: SparkSession, d: str) -> DataFrame:
+    """Ten generated readings per register row, read from the readings source."""
+    register = _register(spark, d)
+    return generated.readings_source(spark, register, 10 * register.count(), seed=SEED)
+
+
 def readings_batch_folders_job(spark: SparkSession, d: str) -> DataFrame:
     """Committed readings written once each into batch_id=N folders; one report row per folder."""
     return incremental.readings_batch_folders(spark, _readings(spark, d), _manifest(spark, d),

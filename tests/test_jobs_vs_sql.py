@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same_rows, duck
 from conftest import data_dir
 from synthgrid import jobs
-from synthgrid.plans import analytics, batches, incremental, publish, quality, register
+from synthgrid.plans import analytics, batches, coverage, incremental, publish, quality, register
 
 CASES = {
     "hierarchy_edges": (jobs.hierarchy_edges_job, jobs.HIERARCHY_EDGES_SQL),
@@ -83,6 +83,8 @@ MORE_CASES = {
     "masked_release": (publish.masked_release_job, publish.MASKED_RELEASE_SQL),
     "manifest_gap_fill": (jobs.manifest_gap_fill_job, incremental.MANIFEST_GAP_FILL_SQL),
     "register_repair": (register.register_repair_job, jobs.REGISTER_REPAIR_SQL),
+    "readings_by_window": (coverage.readings_by_window_job, coverage.READINGS_BY_WINDOW_SQL),
+    "readings_estimation": (coverage.readings_estimation_job, coverage.READINGS_ESTIMATION_SQL),
 }
 
 
