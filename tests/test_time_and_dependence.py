@@ -225,7 +225,9 @@ def test_streams_match_expected_result_sql(spark, scratch, tables_root, job, sql
 
 def test_commit_release_matches_expected_result_sql(spark, scratch, tables_root):
     folder, work = os.path.join(tables_root, "odd"), _folder(scratch, "release")
-    paths = [os.path.join(folder, f"{name}.parquet") for name in ("readings", "batch_manifest")]
+    paths = [f"{work}/{name}" for name in ("readings", "batch_manifest")]
+    for path in paths:
+        load(spark, folder, os.path.basename(path)).write.parquet(path)
     streams.release_committed_stream(spark, *paths, f"{work}/out", f"{work}/checkpoint")
     compare.assert_same_rows(spark.read.parquet(f"{work}/out"), compare.duck(folder), streams.COMMIT_RELEASE_SQL)
 
