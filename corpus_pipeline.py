@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm import language, line_dedup, mixing, packing, simhash
+from synthgrid.llm.names import spare_name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told, as they hold no letters."""
-    named = language.with_language(docs, docs)
-    return named.where(F.col("language.lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drops documents in which no language can be told, as they hold no letters, and fills in missing languages."""
+    found = spare_name(docs, "language")
+    named = language.with_language(docs, docs, found).where(F.col(f"{found}.lang_pred") != language.UNKNOWN)
+    return named.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,7 +37,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draws documents so that sources, languages and topics get their target weights."""
-    return mixing.mix(docs).where("mix.sampled").select(*docs.columns)
+    drawn = spare_name(docs, "mix")
+    return mixing.mix(docs, into=drawn).where(f"{drawn}.sampled").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -162,12 +162,12 @@ def predict(profiles: Profiles) -> "callable":
     return language.asNondeterministic()
 
 
-def with_language(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``language`` (``lang_pred``, ``score``) learned from ``training``.
+def with_language(docs: DataFrame, training: DataFrame, into: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``into`` (``lang_pred``, ``score``) learned from ``training``.
 
-    All columns and rows stay; only ``text`` is read.  An earlier column ``language`` is replaced.
+    All columns and rows stay; only ``text`` is read.  An earlier column of that name is replaced.
     """
-    return docs.withColumn("language", predict(learn_profiles(training))(F.col("text").cast("string")))
+    return docs.withColumn(into, predict(learn_profiles(training))(F.col("text").cast("string")))
 
 
 def held_out(doc_id: Column) -> Column:

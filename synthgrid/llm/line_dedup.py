@@ -53,7 +53,8 @@ class LineRuns:
         rows = runs[0]
         for run in runs[1:]:
             rows = rows.union(run)
-        return rows.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("owner").alias("owner"))
+        # Only the run that brought a hash first names its owner; the others hold null.
+        return rows.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.min("owner").alias("owner"))
 
     def add(self, batch: DataFrame) -> None:
         """Take in ``(h1, h2, docs, owner)`` of one batch: hashes of earlier runs lose their owner here."""
@@ -112,16 +113,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     """
     drops = repeated_lines(docs, min_chars, min_docs).select(F.col("doc_id").alias("_owner"), "drop")
     joined = docs.join(
-        drops.hint("shuffle_hash"), F.coalesce(docs["doc_id"], F.lit(_NO_ID)) == F.col("_owner"), "left"
+        drops.hint("shuffle_hash"), F.coalesce(docs["doc_id"], F.lit(_NO_ID)) == drops["_owner"], "left"
     )
     lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains(F.col("drop"), F.struct(*_hashes(line_key(line)))))
-    kept = F.when(F.col("drop").isNull(), F.coalesce(docs["text"], F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(lines, lambda line: ~F.array_contains(drops["drop"], F.struct(*_hashes(line_key(line)))))
+    kept = F.when(drops["drop"].isNull(), F.coalesce(docs["text"], F.lit(""))).otherwise(F.array_join(kept, "\n"))
     return joined.select(
         *[docs[name] for name in docs.columns if name not in ("text", "n_lines", "n_dropped")],
         kept.alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
-        F.when(F.col("drop").isNull(), F.lit(0)).otherwise(
-            F.size(F.filter(lines, lambda line: F.array_contains(F.col("drop"), F.struct(*_hashes(line_key(line))))))
+        F.when(drops["drop"].isNull(), F.lit(0)).otherwise(
+            F.size(F.filter(lines, lambda line: F.array_contains(drops["drop"], F.struct(*_hashes(line_key(line))))))
         ).cast("long").alias("n_dropped"),
     )

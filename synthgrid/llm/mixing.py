@@ -168,19 +168,22 @@ def _report(shares: DataFrame) -> None:
         )
 
 
-def mix(docs: DataFrame, keep: float = 0.7, power: float = 0.7) -> DataFrame:
-    """``docs`` with a struct column ``mix``: tokens, topic, weight, probability, sampled.
+def mix(docs: DataFrame, keep: float = 0.7, power: float = 0.7, into: str = "mix") -> DataFrame:
+    """``docs`` with a struct column ``into``: tokens, topic, weight, probability, sampled.
 
     ``weight`` is the factor by which raking changes the document's token weight, and
     ``probability`` its chance to be drawn, at which ``keep`` of all tokens are expected and sources, languages and
     topics get their target shares.  Targets that cannot be met without repeating documents are logged.  The
-    draw depends on doc_id alone.  A null source or language is a value of its own.  Texts without words
-    have no tokens to weigh and are always drawn.  All rows and other columns stay.
+    draw depends on doc_id alone, or on the text of a row without one.  A null source or language is a value of its own.
+    Texts without words have no tokens to weigh and are always drawn.  All rows and other columns stay; an earlier column
+    ``into`` is replaced.
     """
-    own = docs.withColumn("_profile", text_profile()(F.col("text").cast("string")))
-    key = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
+    # The given columns travel in one struct, so that their names meet none of those used here.
+    own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_doc"),
+                      text_profile()(F.col("text").cast("string")).alias("_profile"))
+    key = lambda name: F.coalesce(F.concat(F.lit("="), F.col(f"_doc.{name}").cast("string")), F.lit(""))
     own = reliable_checkpoint(own.select(
-        *docs.columns, F.col("_profile.tokens").alias("_tokens"), F.col("_profile.topic").alias("_topic"),
+        "_doc", F.col("_profile.tokens").alias("_tokens"), F.col("_profile.topic").alias("_topic"),
         key("source").alias("_source"), key("lang").alias("_lang"),
     ))
     cells = own.where("_tokens > 0").groupBy(*[F.col(f"_{name}").alias(name) for name in MARGINS]).agg(
@@ -195,11 +198,13 @@ def mix(docs: DataFrame, keep: float = 0.7, power: float = 0.7) -> DataFrame:
         (F.col("weight") / F.col("tokens")).alias("_weight"), F.col("probability").alias("_chance"),
     )
     chance = F.when(F.col("_tokens") > 0, F.col("_chance")).otherwise(1.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / float(1 << 53)
+    named = F.when(F.col("_doc.doc_id").isNull(), F.xxhash64(F.lit("mix"), "_doc.text")).otherwise(
+        F.xxhash64(F.lit("mix"), "_doc.doc_id"))
+    draw = F.shiftrightunsigned(named, 11) / float(1 << 53)
     return own.join(factors, [f"_{name}" for name in MARGINS], "left").select(
-        *docs.columns,
+        *[F.col(f"_doc.`{name}`") for name in docs.columns if name != into],
         F.struct(
             F.col("_tokens").alias("tokens"), F.col("_topic").alias("topic"), F.col("_weight").alias("weight"),
             chance.alias("probability"), (draw < chance).alias("sampled"),
-        ).alias("mix"),
+        ).alias(into),
     )

@@ -25,7 +25,7 @@ END_ID = 1
 #: Pieces that one shard holds on average.
 SHARD_PIECES = 32_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 12, 4
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 120_000
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 #: Byte-level vocabularies write each byte as a letter: printable Latin-1 as itself, the others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]

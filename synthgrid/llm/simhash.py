@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm.blocks import text_blocks
+from synthgrid.llm.names import spare_name
 from synthgrid.llm.components import block_stars, connected_components
 from synthgrid.operators.indexing import row_index_with_count
 
@@ -210,13 +211,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     Where ids are null or repeated, each row is judged by its own text, and rows without an id come last.
     """
+    row, nameless = spare_name(docs, "row"), spare_name(docs, "nameless")
     if _identified(docs):
-        rows = docs.withColumn("_row", F.col("doc_id"))
+        rows = docs.withColumn(row, F.col("doc_id"))
     else:
-        rows, _ = row_index_with_count(docs.withColumn("_nameless", F.col("doc_id").isNull()), ["_nameless", "doc_id", "text"], "_row")
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
-    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+        rows, _ = row_index_with_count(docs.withColumn(nameless, F.col("doc_id").isNull()), [nameless, "doc_id", "text"], row)
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_bits)
+    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(row))
+    return rows.join(extra, row, "left_anti").select(*docs.columns)
 
 
 def _identified(docs: DataFrame) -> bool:
