@@ -78,7 +78,7 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood under a network trained on all documents."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return lm_scoring.with_likelihood(docs, lm_scoring.learn(docs)).select("doc_id", "likelihood.*")
+    return lm_scoring.with_likelihood(docs, lm_scoring.learn(docs), ["doc_id"]).select("doc_id", "likelihood.*")
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

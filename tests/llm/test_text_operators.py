@@ -187,6 +187,32 @@ def test_likelihood_prefers_texts_like_the_corpus(spark, docs):
     assert (rows[2].likelihood.n_tokens, rows[2].likelihood.mean_log) == (0, None)
 
 
+@pytest.mark.parametrize("known", [1 << 15, 30, 0])
+def test_likelihood_of_every_word_depends_on_both_sides(spark, monkeypatch, known):
+    monkeypatch.setattr(lm_scoring, "KNOWN", known)
+    rng = np.random.default_rng(4)
+    common = [f"w{i}" for i in range(30)]
+    filler = [" ".join(rng.choice(common, 50)) for _ in range(40)]
+    text = "w1 w2 quartz, w3 w4 w5 www-long-word basalt, another-long-word w6"
+    swapped = text.replace("quartz,", "#").replace("basalt,", "quartz,").replace("#", "basalt,")
+    corpus = spark.createDataFrame([(i, t) for i, t in enumerate([*filler, text, text])], "doc_id long, text string")
+    model = lm_scoring.learn(corpus)
+    # Made-up texts: as learned, with two rare words of one class in each other's place, and with a word never seen.
+    texts = [text, swapped, text.replace("quartz,", "gneiss,"), None, text]
+    frame = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "row long, text string, rest long")
+    found = {r.row: r for r in lm_scoring.with_likelihood(frame, model).collect()}
+    score = [found[i].likelihood.log_likelihood for i in range(5)]
+    assert [(found[i].text, found[i].rest) for i in range(5)] == [(t, i) for i, t in enumerate(texts)]
+    assert score[0] == score[4] > score[1] + 0.1 and score[0] > score[2] + 0.1 and score[3] == 0
+    # The chances of all words of a class beside the same neighbours, one never seen included, add up to 1.
+    cells = Counter()
+    rows = [(w, n, b) for w, n, b in lm_scoring._vocabulary(corpus, model.classes).collect()]
+    for word, n, beside in rows:
+        own = word & lm_scoring.CLASSES - 1
+        cells[own] += beside.get(36, 0) * model.seen[own, 36] + (n + 1) * model.spread[own, 36]
+    assert all(abs(total + model.spread[own, 36] - 1) < 1e-9 for own, total in cells.items())
+
+
 def test_raking_meets_every_margin(spark):
     cells = spark.createDataFrame(
         [(s, l, t, 10.0 + 7 * i) for i, (s, l, t) in enumerate((s, l, t) for s in "abc" for l in "xy" for t in "01")],
