@@ -1,7 +1,7 @@
 """Document fingerprints that change with the edit distance of texts.
 
-A pointer walks over a text's characters.  How far it goes at each step is drawn from the step's number and the character
-under it, by the same draws for all texts.  Two walks that an edit has parted soon meet
+A pointer walks over a text's characters.  Whether it stays or goes on to the next one is drawn at each step from the step's
+number and the character under it, by the same draws for all texts.  Two walks that an edit has parted soon meet
 again, so texts a few edits apart show the same characters at most steps: edit distance becomes Hamming distance.
 
 A fingerprint samples ``SLOTS`` steps of the walk.  Each slot keeps the last of its record steps that the walk
@@ -26,6 +26,8 @@ SLOTS = 128
 BANDS, BAND_SLOTS = 24, 6
 BUCKET_ROWS = 4096
 LOOK = 4
+STRIDE = 1024
+ALONE = 64
 _BLOCK_CHARS = 1 << 21
 _NO_ID = -(1 << 63)
 
@@ -43,9 +45,29 @@ def _records() -> dict[int, np.ndarray]:
     return {step: np.array(slots) for step, slots in taken.items()}
 
 
-def _odd(step: int) -> np.uint64:
-    mixed = (step * 2 + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1
-    return np.uint64((mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9 & (1 << 64) - 1 | 1)
+def _odds(step: int, count: int) -> np.ndarray:
+    """The factors that draw ``count`` steps."""
+    mixed = (np.arange(step, step + count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1)
+
+
+def _walk_alone(chars: np.ndarray, grams: np.ndarray, at: int, end: int, step: int, mark: np.ndarray) -> None:
+    """Ends the walk of one text; where few texts are left, this is faster than a step of all at once."""
+    records = _records()
+    while at < end:
+        odds = _odds(step, STRIDE)
+        ahead = chars[at : min(at + STRIDE, end)].tolist()
+        ahead += [0] * (STRIDE - len(ahead))
+        place, path = 0, []
+        for odd in odds.tolist():
+            path.append(place)
+            place += ahead[place] * odd >> 63 & 1
+        due = [i for i in range(STRIDE) if step + i in records and at + path[i] < end]
+        seen = grams[[at + path[i] for i in due]] * odds[due] >> np.uint64(56) if due else ()
+        for i, value in zip(due, seen):
+            mark[records[step + i]] = value
+        at += place
+        step += STRIDE
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
@@ -63,19 +85,23 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     marks = np.zeros((len(texts), SLOTS), np.uint8)
     records, lanes, step = _records(), np.flatnonzero(at < ends), 0
     at, ends = at[lanes], ends[lanes]
-    while len(lanes):
-        odd = _odd(step)
+    while len(lanes) > ALONE:
+        if step % STRIDE == 0:
+            odds = _odds(step, STRIDE)
+        odd = odds[step % STRIDE]
         slots = records.get(step)
         if slots is not None:
             live = at < ends
             seen = (grams[at[live]] * odd) >> np.uint64(56)
             marks[lanes[live][:, None], slots] = seen[:, None]
-        at += ((chars[at] * odd) >> np.uint64(62)).astype(np.int64)
+        at += ((chars[at] * odd) >> np.uint64(63)).astype(np.int64)
         np.minimum(at, ends, out=at)
         step += 1
         if step % 64 == 0:
             live = at < ends
             lanes, at, ends = lanes[live], at[live], ends[live]
+    for lane, place, end in zip(lanes.tolist(), at.tolist(), ends.tolist()):
+        _walk_alone(chars, grams, place, end, step, marks[lane])
     result = np.zeros_like(marks)
     result[order] = marks
     return result

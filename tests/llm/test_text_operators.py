@@ -147,6 +147,29 @@ def test_edit_fingerprints_follow_edits(docs):
     assert rows.near_edited[:60].mean() > 0.6 > 0.3 > rows.near_next[:60].mean()
 
 
+def test_walks_visit_every_character_alone_or_side_by_side(monkeypatch):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdé 日", k=size)) for size in [0, 1, 2, 5, 63, 700, 1024, 5000, *range(100, 180)]]
+    marks = edit_fingerprint.fingerprints(texts)
+    for alone in (0, 1000):
+        monkeypatch.setattr(edit_fingerprint, "ALONE", alone)
+        assert (edit_fingerprint.fingerprints(texts) == marks).all()
+    # The walk by its definition: each step stays on a character or goes on to the next one.
+    text, low = texts[6], (1 << 64) - 1
+    at, step, slots = 0, 0, np.zeros(edit_fingerprint.SLOTS, np.uint8)
+    mixed = [(ord(c) + 1) * 0xD6E8FEB86659FD93 & low for c in text + "\0" * edit_fingerprint.LOOK]
+    mixed = [c ^ c >> 32 for c in mixed]
+    while at < len(text):
+        odd = int(edit_fingerprint._odds(step, 1)[0])
+        gram = 0
+        for c in mixed[at : at + edit_fingerprint.LOOK]:
+            gram = gram * 0x100000001B3 + c & low
+        slots[edit_fingerprint._records().get(step, [])] = (gram * odd & low) >> 56
+        at += (mixed[at] * odd & low) >> 63
+        step += 1
+    assert (slots == marks[6]).all() and step > 1.5 * len(text)
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_similar_groups_lose_no_link_within_a_band(spark, monkeypatch, block):
     monkeypatch.setattr(edit_fingerprint, "BUCKET_ROWS", block)
