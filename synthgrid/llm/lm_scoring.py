@@ -35,7 +35,7 @@ HIDDEN = 16
 SIDES = 64
 #: The words that every task holds, at most; they make up most of any text.
 KNOWN = 1 << 15
-_FLUSH_TOKENS = 1 << 21
+_FLUSH_TOKENS = 1 << 20
 _INNER = np.frombuffer(b"#$%&*+/<=>@[\\]^_`{|}~", np.uint8)
 
 
