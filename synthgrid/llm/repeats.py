@@ -11,12 +11,16 @@ starts at two places or more, and removes all the bytes such windows cover.
 3. Index.  The contexts of one anchor are aligned, so their Burrows-Wheeler transform is
    built column by column from the right (the positional form).  Within a run of equal
    symbols neighbours stay neighbours and their match length grows by one; only at run ends is it
-   looked up in a range.  Streaming the columns yields each context's matching statistics, and a
+looked up in a range.  Streaming the columns yields each context's matching statistics, and a
    window is repeated where these reach ``length``.
+4. Splits.  The contexts of a crowded anchor are cut in two: the windows that start in the first half
+   of their places, and those in the second.  All windows of a half share more bytes than the
+   anchor, which serve as a longer anchor, so that every group becomes small enough to index.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +33,10 @@ from pyspark.sql import functions as F
 from synthgrid.config import reliable_checkpoint
 from synthgrid.llm.blocks import text_blocks
 
-#: Distinct contexts of one anchor that a task indexes; windows of larger groups are counted by hash.
-CROWD = 40_000
+#: Distinct contexts that share an anchor in one index; larger groups get longer anchors.
+CROWD = 8_000
+#: Contexts that a task indexes at once, of as many anchors as fit.
+TASK_ROWS = 20_000
 _NOT_TEXT = 255  # no UTF-8 text holds this byte
 _NEVER = -(1 << 30)
 
@@ -70,8 +76,8 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
 def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     core, digest = _core(length), xxhash.xxh3_64_intdigest
     for batch in batches:
-        rows = batch.column(0).to_numpy()
-        for first, last, data, bounds in text_blocks(batch.column(1)):
+        rows, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        for first, last, data, bounds in text_blocks(batch.column(2)):
             at = _anchors(data, bounds, length)
             doc = np.searchsorted(bounds, at, side="right") - 1
             low = np.maximum(bounds[doc], at - (length - core))
@@ -82,19 +88,27 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(rows[first:last][doc]),
+                    pa.array(ids[first:last][doc]),
                     pa.array(at - bounds[doc]),
                     pa.array(np.array(cores, np.uint64).view(np.int64)),
                     pa.array(np.array(contexts, np.uint64).view(np.int64)),
                 ],
-                names=["row_key", "at", "core", "context"],
+                names=["row_key", "id_key", "at", "core", "context"],
             )
 
 
 def _context_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes around each wanted anchor, padded where the document ends."""
+    """The bytes around each wanted anchor, padded where the document ends; copies of a row are read once."""
     core = _core(length)
     before, width = length - core, 2 * length - core
+    seen: set[tuple[int, int]] = set()
     for batch in batches:
+        keys = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+        fresh = []
+        for key in keys:
+            fresh.append(key not in seen)
+            seen.add(key)
+        batch = batch.filter(pa.array(fresh, pa.bool_()))
         for first, last, data, bounds in text_blocks(batch.column(0)):
             wanted = batch.column(1).slice(first, last - first)
             doc = np.repeat(np.arange(last - first), pc.list_value_length(wanted).to_numpy())
@@ -159,19 +173,18 @@ def repeated_starts(groups: np.ndarray, contexts: np.ndarray, length: int) -> tu
 
 
 def _reach_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Indexes the contexts of whole anchors; the rows arrive sorted by anchor."""
+    """Indexes the contexts of whole anchors; the rows arrive sorted by ``part``."""
 
     def indexed(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        width = 2 * length - _core(length)
         raw = b"".join(table.column("bytes").to_pylist())
-        contexts = np.frombuffer(raw, np.uint8).reshape(-1, width)
-        first, last = repeated_starts(table.column("core").to_numpy(), contexts, length)
+        contexts = np.frombuffer(raw, np.uint8).reshape(table.num_rows, -1)
+        first, last = repeated_starts(table.column("part").to_numpy(), contexts, length)
         full = table.column("copies").to_numpy() > 1
-        first[full], last[full] = 0, width - length
-        hit = first >= 0
+        first[full], last[full] = 0, contexts.shape[1] - length
+        hit, low = first >= 0, table.column("low").to_numpy()
         return pa.RecordBatch.from_arrays(
-            [pa.array(x[hit]) for x in (table.column("core").to_numpy(), table.column("context").to_numpy(), first, last)],
+            [pa.array(x[hit]) for x in (table.column("core").to_numpy(), table.column("context").to_numpy(), low + first, low + last)],
             names=["core", "context", "first", "last"],
         )
 
@@ -182,52 +195,84 @@ def _reach_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             continue
         held.append(batch)
         rows += batch.num_rows
-        if rows >= CROWD // 2:
+        if rows >= TASK_ROWS:
             table = pa.Table.from_batches(held)
-            cores = table.column("core").to_numpy()
-            cut = int(np.searchsorted(cores, cores[-1]))
+            parts = table.column("part").to_numpy()
+            cut = int(np.searchsorted(parts, parts[-1]))
             if cut:
                 yield indexed(table.slice(0, cut))
-                held, rows = table.slice(cut).to_batches(), len(cores) - cut
+                held, rows = table.slice(cut).to_batches(), len(parts) - cut
     if rows:
         yield indexed(pa.Table.from_batches(held))
 
 
-def _window_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of all windows of each context, for anchors with too many contexts to index in one task."""
+def _half_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each context cut to the windows starting in the first and in the second half of its places.
+
+    ``part`` becomes a hash of the bytes that all windows of the half have in common.  Halves without a window are left out.
+    """
+    digest, pad = xxhash.xxh3_64_intdigest, bytes([_NOT_TEXT])
+    signed = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
     for batch in batches:
-        for core, context, raw in zip(*(batch.column(i).to_pylist() for i in (0, 1, 3))):
-            pad = bytes([_NOT_TEXT])
-            low, high = len(raw) - len(raw.lstrip(pad)), len(raw.rstrip(pad))
-            places = range(low, high - length + 1)
-            marks = [xxhash.xxh3_64_intdigest(raw[i : i + length]) for i in places]
+        if not batch.num_rows:
+            continue
+        whole = batch.column("bytes").to_pylist()
+        parts = batch.column("part").to_numpy().view(np.uint64).tolist()
+        places = len(whole[0]) - length
+        half = places // 2
+        for side, start in enumerate((0, places - half)):
+            pieces = [raw[start : start + half + length] for raw in whole]
+            rows = [i for i, piece in enumerate(pieces) if len(piece.strip(pad)) >= length]
+            own = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([core] * len(places), pa.int64()), pa.array([context] * len(places), pa.int64()),
-                    pa.array(list(places), pa.int64()), pa.array(np.array(marks, np.uint64).view(np.int64)),
+                    own.column("core"), own.column("context"), own.column("copies"),
+                    signed([digest(pieces[i][half:length], parts[i] ^ side) for i in rows]),
+                    signed([digest(pieces[i]) for i in rows]),
+                    pc.add(own.column("low"), start), pa.array([pieces[i] for i in rows], pa.binary()),
                 ],
-                names=["core", "context", "place", "mark"],
+                names=["core", "context", "copies", "part", "piece", "low", "bytes"],
             )
 
 
-def _crowded_reach(contexts: DataFrame, length: int) -> DataFrame:
-    """What ``_reach_batches`` gives, from window counts that Spark aggregates before it shuffles."""
-    windows = reliable_checkpoint(
-        contexts.where("copies = 1").mapInArrow(
-            lambda batches: _window_batches(batches, length), "core bigint, context bigint, place bigint, mark bigint"
-        )
-    )
-    shared = reliable_checkpoint(
-        contexts.mapInArrow(
-            lambda batches: _window_batches(batches, length), "core bigint, context bigint, place bigint, mark bigint"
-        ).groupBy("core", "place", "mark").count().where("count > 1").drop("count")
-    )
-    full = contexts.where("copies > 1").select(
-        "core", "context", F.lit(0).cast("long").alias("first"), F.lit(length - _core(length)).cast("long").alias("last")
-    )
-    return full.union(
-        windows.join(shared, ["core", "place", "mark"]).groupBy("core", "context").agg(F.min("place"), F.max("place"))
+def _reach(contexts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """``(core, context, first, last)``: from where to where windows of a context are repeated; a context may have several rows.
+
+    Groups of more than ``CROWD`` contexts are halved until none is left.  Contexts that are equal within a half
+    are repeated there, and one of them goes on for the others to meet.  At the latest a half holds a single
+    window, and then all its contexts are equal.
+    """
+    index = lambda rows: (
+        rows.select("part", "core", "context", "copies", "low", "bytes")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(lambda batches: _reach_batches(batches, length), "core bigint, context bigint, first bigint, last bigint")
     )
+    crowds = lambda rows: reliable_checkpoint(rows.groupBy("part").count().where(F.col("count") > CROWD).select("part"))
+    parts = contexts.withColumns({"part": F.col("core"), "low": F.lit(0).cast("long")})
+    crowded = crowds(kinds.select(F.col("core").alias("part")))
+    reaches = []
+    while not crowded.isEmpty():
+        parts = reliable_checkpoint(parts)
+        reaches.append(index(parts.join(crowded, "part", "left_anti")))
+        halves = reliable_checkpoint(
+            parts.join(crowded, "part", "left_semi").mapInArrow(
+                lambda batches: _half_batches(batches, length),
+                "core bigint, context bigint, copies bigint, part bigint, piece bigint, low bigint, bytes binary",
+            )
+        )
+        pieces = reliable_checkpoint(
+            halves.groupBy("part", "piece")
+            .agg(F.sum("copies").alias("copies"), F.min(F.struct("core", "context", "low", "bytes")).alias("one"))
+            .select("part", "piece", "copies", "one.*")
+        )
+        reaches.append(
+            halves.join(pieces.where("copies > 1").select("part", "piece"), ["part", "piece"])
+            .select("core", "context", F.col("low").alias("first"), (F.col("low") + F.octet_length("bytes") - length).alias("last"))
+        )
+        parts, crowded = pieces, crowds(pieces)
+    reaches.append(index(parts))
+    return functools.reduce(DataFrame.union, reaches)
 
 
 def _mark_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,11 +314,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     core = _core(length)
     docs = docs.select(
-        F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.col("text").cast("string").alias("text")
+        F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("doc_id").alias("id_key"),
+        "doc_id", F.col("text").cast("string").alias("text"),
     )
+    row = ["row_key", "id_key"]
     anchors = reliable_checkpoint(
-        docs.select("row_key", "text").mapInArrow(
-            lambda batches: _anchor_batches(batches, length), "row_key bigint, at bigint, core bigint, context bigint"
+        docs.select(*row, "text").mapInArrow(
+            lambda batches: _anchor_batches(batches, length),
+            "row_key bigint, id_key bigint, at bigint, core bigint, context bigint",
         )
     )
     repeated = reliable_checkpoint(
@@ -286,43 +334,31 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = reliable_checkpoint(
         found.where("mixed")
         .groupBy("core", "context")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "at")).alias("place"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*row, "at")).alias("place"))
     )
-    wanted = kinds.groupBy(F.col("place.row_key").alias("row_key")).agg(
+    wanted = kinds.groupBy("place.row_key", "place.id_key").agg(
         F.collect_list(F.struct(F.col("place.at").alias("at"), "core", "context", "copies")).alias("wanted")
     )
     contexts = (
-        docs.join(wanted.hint("shuffle_hash"), "row_key")
-        .select("text", "wanted")
+        docs.join(wanted.hint("shuffle_hash"), row)
+        .select("text", "wanted", *row)
         .mapInArrow(lambda batches: _context_batches(batches, length), "core bigint, context bigint, copies bigint, bytes binary")
     )
-    crowded = reliable_checkpoint(kinds.groupBy("core").count().where(F.col("count") > CROWD).select("core"))
-    many = not crowded.isEmpty()
-    if many:
-        contexts = reliable_checkpoint(contexts)
-    reach = (
-        (contexts.join(crowded, "core", "left_anti") if many else contexts)
-        .repartition("core")
-        .sortWithinPartitions("core")
-        .mapInArrow(lambda batches: _reach_batches(batches, length), "core bigint, context bigint, first bigint, last bigint")
-    )
-    if many:
-        reach = reach.union(_crowded_reach(contexts.join(crowded, "core", "left_semi"), length))
-    reach = reliable_checkpoint(reach)
+    reach = reliable_checkpoint(_reach(contexts, kinds, length))
     begin = F.col("at") - (length - core)
     spans = (
         found.where("not mixed")
-        .select("row_key", begin.alias("low"), (F.col("at") + length).alias("high"))
+        .select(*row, begin.alias("low"), (F.col("at") + length).alias("high"))
         .union(
             found.where("mixed")
             .join(reach, ["core", "context"])
-            .select("row_key", (begin + F.col("first")).alias("low"), (begin + F.col("last") + length).alias("high"))
+            .select(*row, (begin + F.col("first")).alias("low"), (begin + F.col("last") + length).alias("high"))
         )
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+        .groupBy(*row)
+        .agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     )
     return (
-        docs.join(spans.hint("shuffle_hash"), "row_key", "left")
+        docs.join(spans.hint("shuffle_hash"), row, "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(_mark_batches, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )

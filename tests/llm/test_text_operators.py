@@ -43,7 +43,7 @@ def _covered(texts, length):
         yield len(text), sum(gone), runs, bytes(b for b, x in zip(text, gone) if not x)
 
 
-@pytest.mark.parametrize("crowd", [40_000, 3])
+@pytest.mark.parametrize("crowd", [40_000, 3, 1])
 def test_repeats_match_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     choice = random.Random(5)
@@ -60,6 +60,18 @@ def test_repeats_match_brute_force(spark, monkeypatch, crowd):
     assert [(*row[1:4], bytes(row[4])) for row in got] == want
 
 
+def test_copies_of_one_row_and_a_passage_in_many_texts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    choice = random.Random(8)
+    some = lambda count: "".join(choice.choice("abcdefgh") for _ in range(count))
+    passage, copied = some(33), some(90)
+    texts = [some(choice.randrange(30)) + passage + some(choice.randrange(30)) for _ in range(400)] + [copied] * 1000
+    ids = [*range(400), *[400] * 1000]
+    frame = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string").repartition(4)
+    got = sorted((row[0], *row[1:4], bytes(row[4])) for row in repeats.remove_repeats(frame, 20).collect())
+    assert got == [(i, *row) for i, row in zip(ids, _covered([text.encode() for text in texts], 20))]
+
+
 def test_repeated_lines_stay_in_the_last_document_only(spark):
     line = "A line of well over forty characters that repeats."
     texts = [f"own {i}\n  {line.upper() if i % 2 else line}\t" for i in range(6)] + ["short\nshort", None]
