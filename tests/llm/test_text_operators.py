@@ -115,6 +115,34 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert all((own.offset == own.length.cumsum() - own.length).all() for _, own in by_sequence)
 
 
+def _fill(sizes, numbers):
+    room = Counter()
+    for size, number in zip(sizes, numbers, strict=True):
+        room[number] += size
+    return room
+
+
+def test_crossover_saves_sequences_where_best_fit_wastes_room(monkeypatch):
+    choice = random.Random(1)
+    sizes = [choice.randrange(260, 400) for _ in range(900)]
+    evolved = _fill(sizes, packing.evolve(sizes, [], 1000, 1))
+    monkeypatch.setattr(packing, "GENERATIONS", 0)
+    fitted = _fill(sizes, packing.evolve(sizes, [], 1000, 1))
+    assert max(evolved.values()) <= 1000 and sum(evolved.values()) == sum(sizes)
+    assert len(evolved) < len(fitted)
+
+
+def test_packing_from_another_island_is_taken_up():
+    choice = random.Random(0)
+    sizes, best = [], []
+    for number in range(60):
+        a, b = sorted(choice.sample(range(150, 850), 2))
+        sizes += [a, b - a, 1000 - b]
+        best += [number] * 3
+    assert len(_fill(sizes, packing.evolve(sizes, [], 1000, 1))) > 60
+    assert len(_fill(sizes, packing.evolve(sizes, [best], 1000, 1))) == 60
+
+
 def test_word_cache_encodes_like_the_tokenizer():
     words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*filter(None, ODD), "it's A1b2, déjà-vu!", "ΑΣ İx", "a<|endoftext|>b", "<|EndOfText|>", "ß\x1c a\x85b É"]
