@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from synthgrid.llm import alignment, private_data, private_examples, whitening
+from synthgrid.llm import jobs as text_jobs
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 A_PATH = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -233,3 +234,14 @@ def test_spans_are_ordered_by_start_and_kind(spark):
     spans = spark.sql("select array(struct(10L start, 3 kind, 12L end), struct(9L start, 1 kind, 10L end), struct(10L start, 0 kind, 11L end)) s")
     assert spans.select(private_data.written(F.col("s"))).first()[0] == "ip:9:10,email:10:11,phone:10:12"
     assert hashlib.sha256(b"").hexdigest() == spans.select(F.sha2(private_data.written(F.filter("s", lambda s: F.lit(False))), 256)).first()[0]
+
+
+def test_spans_are_counted_by_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    texts = ["a@example.com b@example.com", "10.0.0.1 10.0.0.2 10.0.0.3 c@example.com", "4111 1111 1111 1111 and 10.0.0.1", None,
+             "+44 20 7946 0958 or +44 20 7946 0959", "0" * 5_000 + "1.2.3.4"]
+    folder = os.path.join(scratch, "private")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{folder}/documents.parquet")
+    rows = text_jobs.private_data_job(spark, folder).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [
+        (2, 0, 0, 0), (1, 3, 0, 0), (0, 1, 1, 0), (0, 0, 0, 0), (0, 0, 0, 2), (0, 1, 0, 0)]
