@@ -36,7 +36,9 @@ def sample_foreign_key(
         raise ValueError(f"cannot draw {name!r}: the pool of {column!r} is empty")
     position = F.pmod(keyed_draw(seed, tag or name, F.col(key)), F.lit(size))
     drawn = df.withColumn("_pool_ix", position)
-    joined = drawn.join(pool.withColumnRenamed("ix", "_pool_ix").withColumnRenamed("value", name), "_pool_ix", "inner")
+    # Rows made by explode look few to the planner, which would gather all of them on the driver to broadcast them.
+    values = pool.withColumnRenamed("ix", "_pool_ix").withColumnRenamed("value", name).hint("merge")
+    joined = drawn.join(values, "_pool_ix", "inner")
     return joined.drop("_pool_ix")
 
 

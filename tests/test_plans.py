@@ -1,9 +1,13 @@
 """Physical plans stay in the JVM and never funnel a whole table through one partition."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from synthgrid import jobs
+from synthgrid.plans import incremental
 
 JOBS = [
     jobs.row_index_job, jobs.surrogate_key_job, jobs.value_pool_job, jobs.sample_foreign_key_job,
@@ -50,3 +54,11 @@ def test_reports_ignore_the_session_time_zone(spark, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert utc == eastern
+
+
+def test_generated_batches_are_not_broadcast_to_draw_their_meters(spark):
+    windows = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 8), 5_000)], incremental.WINDOW_COLUMNS)
+    register = spark.createDataFrame([(f"m{i}",) for i in range(500)], "meter_id_nbr string")
+    made = incremental.generate_batches(register, windows, seed=1)
+    assert len(made.collect()) == 5_000
+    assert "BroadcastHashJoin [_pool_ix" not in _plan(made)
