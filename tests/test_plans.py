@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from synthgrid import jobs
-from synthgrid.plans import incremental
+from synthgrid.plans import incremental, resynthesis
 
 JOBS = [
     jobs.row_index_job, jobs.surrogate_key_job, jobs.value_pool_job, jobs.sample_foreign_key_job,
@@ -62,3 +62,16 @@ def test_generated_batches_are_not_broadcast_to_draw_their_meters(spark):
     made = incremental.generate_batches(register, windows, seed=1)
     assert len(made.collect()) == 5_000
     assert "BroadcastHashJoin [_pool_ix" not in _plan(made)
+
+
+def test_readings_are_counted_before_they_meet_the_register(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(resynthesis, "reliable_checkpoint", lambda frame: kept.append(frame) or frame)
+    at = dt.datetime(2026, 1, 1, 5)
+    readings = spark.createDataFrame([(i, "busy" if i else "other", at) for i in range(40)],
+                                     "reading_id bigint, mtr_id_nbr string, read_dttm timestamp_ntz")
+    register = spark.createDataFrame([("busy",)], "meter_id_nbr string")
+    (row,) = resynthesis.meter_profiles(readings, register).collect()
+    assert (row.mtr_id_nbr, row.per_day) == ("busy", [39.0 if h == 5 else 0.0 for h in range(24)])
+    plan = kept[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [mtr_id_nbr")
