@@ -45,24 +45,26 @@ def smallest_determinants(sample: list[list[str]], columns: int) -> set[tuple[in
     return rules
 
 
-def _tested(rows: DataFrame, rules: list[tuple[int, int]], columns: int) -> DataFrame:
-    """Each row once for each rule: a hash of its determinants' values and one of its dependent's.
+def _tested(rows: DataFrame, tests: list[tuple[int, list[int]]], columns: int) -> DataFrame:
+    """Each row once for each ``(determinants as bits, dependents)``: a hash of the determinants' values and one of the dependents'.
 
     The determinants get 128 bits, so that no two different groups of rows are taken for one.
     """
-    listed = ", ".join(f"struct({i} as rule, array({', '.join(str(c) for c in range(columns) if s >> c & 1)}) as members, {a} as dependent)"
-                       .replace("array()", "cast(array() as array<int>)") for i, (s, a) in enumerate(rules))
-    key = F.transform("t.members", lambda c: F.get("codes", c))
+    array = lambda members: f"cast(array({', '.join(map(str, members))}) as array<int>)"
+    listed = ", ".join(f"struct({i} as test, {array(c for c in range(columns) if s >> c & 1)} as members, {array(fixed)} as dependents)"
+                       for i, (s, fixed) in enumerate(tests))
+    values = lambda places: F.transform(places, lambda c: F.get("codes", c))
     return rows.withColumn("t", F.explode(F.expr(f"array({listed})"))).select(
-        "codes", "t.rule", F.xxhash64(F.lit(1), key).alias("h0"), F.xxhash64(F.lit(2), key).alias("h1"),
-        F.xxhash64(F.get("codes", F.col("t.dependent"))).alias("value"))
+        "codes", "t.test", F.xxhash64(F.lit(1), values("t.members")).alias("h0"),
+        F.xxhash64(F.lit(2), values("t.members")).alias("h1"), F.xxhash64(values("t.dependents")).alias("value"))
 
 
 def column_rules(table: DataFrame) -> DataFrame:
     """``(determinants, dependent)`` of each smallest rule that holds in all rows of ``table``, nulls being equal.
 
     Rules whose determinants differ in all rows are left out, as they fix every column anyway.  Each round tests all
-    open candidates in one pass over narrow hashes.
+    open candidates in one pass over narrow hashes, those with the same determinants together: if they fail, the rows
+    that show it leave fewer candidates to the next round.
     """
     names, spark = table.columns, table.sparkSession
     if len(names) > MOST_COLUMNS:
@@ -78,18 +80,22 @@ def column_rules(table: DataFrame) -> DataFrame:
         if not new:
             chosen = [(",".join(names[c] for c in members(s)), names[a]) for s, a in rules if not s or not holding[s, a]]
             return spark.createDataFrame(chosen, "determinants string, dependent string")
-        for first in range(0, len(new), _TESTS_A_JOB):
-            part = new[first : first + _TESTS_A_JOB]
-            groups = _tested(rows, part, len(names)).groupBy("rule", "h0", "h1").agg(
+        open_rules: dict[int, list[int]] = {}
+        for determinants, dependent in new:
+            open_rules.setdefault(determinants, []).append(dependent)
+        tests = list(open_rules.items())
+        for first in range(0, len(tests), _TESTS_A_JOB):
+            part = tests[first : first + _TESTS_A_JOB]
+            groups = _tested(rows, part, len(names)).groupBy("test", "h0", "h1").agg(
                 F.min("value").alias("low"), F.max("value").alias("high"), F.count(F.lit(1)).alias("n"))
             clash = F.when(F.col("low") < F.col("high"), F.struct("h0", "h1", "low", "high"))
-            found = groups.groupBy("rule").agg(F.max("n").alias("n"), F.min(clash).alias("clash")).collect()
-            holding |= {part[r.rule]: r.n == 1 for r in found if r.clash is None}
-            broken = [(r.rule, *r.clash) for r in found if r.clash is not None]
-            if broken:  # at most two rows for each broken rule
-                keys = spark.createDataFrame(broken, "rule int, h0 bigint, h1 bigint, low bigint, high bigint")
-                pairs = _tested(rows, part, len(names)).join(F.broadcast(keys), ["rule", "h0", "h1"]).where("value in (low, high)")
-                sample += [r.codes for r in pairs.groupBy("rule", "value").agg(F.min("codes").alias("codes")).collect()]
+            found = groups.groupBy("test").agg(F.max("n").alias("n"), F.min(clash).alias("one"), F.max(clash).alias("other")).collect()
+            holding |= {(part[r.test][0], a): r.n == 1 for r in found if r.one is None for a in part[r.test][1]}
+            broken = {(r.test, *clash) for r in found if r.one is not None for clash in (r.one, r.other)}
+            if broken:  # at most four rows for each test that fails
+                keys = spark.createDataFrame(sorted(broken), "test int, h0 bigint, h1 bigint, low bigint, high bigint")
+                pairs = _tested(rows, part, len(names)).join(F.broadcast(keys), ["test", "h0", "h1"]).where("value in (low, high)")
+                sample += [r.codes for r in pairs.groupBy("test", "h0", "value").agg(F.min("codes").alias("codes")).collect()]
     return spark.createDataFrame([], "determinants string, dependent string")
 
 

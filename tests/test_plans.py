@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from synthgrid import jobs
-from synthgrid.plans import incremental, resynthesis
+from synthgrid.plans import column_rules, incremental, resynthesis
 
 JOBS = [
     jobs.row_index_job, jobs.surrogate_key_job, jobs.value_pool_job, jobs.sample_foreign_key_job,
@@ -75,3 +75,12 @@ def test_readings_are_counted_before_they_meet_the_register(spark, monkeypatch):
     assert (row.mtr_id_nbr, row.per_day) == ("busy", [39.0 if h == 5 else 0.0 for h in range(24)])
     plan = kept[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftSemi") < plan.index("Aggregate [mtr_id_nbr")
+
+
+def test_rules_with_the_same_determinants_are_tested_together(spark, monkeypatch):
+    tests, tested = [], column_rules._tested
+    monkeypatch.setattr(column_rules, "_tested", lambda rows, part, columns: tests.append(part) or tested(rows, part, columns))
+    table = spark.createDataFrame([(i, i % 5, i % 5 + 10, i % 5 * 2, i % 3) for i in range(60)], "a int, b int, c int, d int, e int")
+    found = {tuple(r) for r in column_rules.column_rules(table).collect()}
+    assert found == {(x, y) for x in "bcd" for y in "bcd" if x != y}
+    assert tests and all(len({part[0] for part in listed}) == len(listed) for listed in tests)
