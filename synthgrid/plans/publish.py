@@ -72,7 +72,8 @@ WHERE r.read_dttm IS NOT NULL AND r.batch_id IN (SELECT batch_id FROM batch_mani
 
 def stand_in(seed: int, tag: str, text: Column, length: int) -> Column:
     """Letters and digits drawn from the seed and the exact text; null stays null."""
-    return F.when(text.isNotNull(), draws.draw_string(seed, f"mask.{tag}", F.sha2(text, 256), length))
+    # The empty part is null with the text.  Inside a ``when``, Spark would hash the text anew for every letter.
+    return F.concat(draws.draw_string(seed, f"mask.{tag}", F.sha2(text, 256), length), F.substring(text, 1, 0))
 
 
 def masked_release(spark: SparkSession, readings: DataFrame, register: DataFrame, *, seed: int,
@@ -84,7 +85,7 @@ def masked_release(spark: SparkSession, readings: DataFrame, register: DataFrame
     only 12 characters; the run fails if two codes of the register would share a stand-in.
     """
     out_dir = out_dir or fresh_output_path(spark, "masked_release")
-    code = lambda c, n: F.when(F.col(c) == "", F.lit("")).otherwise(stand_in(seed, c, F.col(c), n))
+    code = lambda c, n: F.coalesce(stand_in(seed, c, F.nullif(F.col(c), F.lit("")), n), F.col(c))
     masks = {"mtr_id_nbr": stand_in(seed, "meter_id_nbr", F.col("mtr_id_nbr"), 30),
              "meter_id_nbr": stand_in(seed, "meter_id_nbr", F.col("meter_id_nbr"), 30),
              "meter_sr_cd": code("meter_sr_cd", 12), "badge_nbr": code("badge_nbr", 30)}

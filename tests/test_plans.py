@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from synthgrid import jobs
-from synthgrid.plans import column_rules, incremental, resynthesis
+from synthgrid.plans import column_rules, incremental, publish, resynthesis
 
 JOBS = [
     jobs.row_index_job, jobs.surrogate_key_job, jobs.value_pool_job, jobs.sample_foreign_key_job,
@@ -84,3 +84,12 @@ def test_rules_with_the_same_determinants_are_tested_together(spark, monkeypatch
     found = {tuple(r) for r in column_rules.column_rules(table).collect()}
     assert found == {(x, y) for x in "bcd" for y in "bcd" if x != y}
     assert tests and all(len({part[0] for part in listed}) == len(listed) for listed in tests)
+
+
+def test_stand_ins_hash_each_text_once(spark):
+    frame = spark.createDataFrame([("x",), ("x ",), ("",), (None,)], "t string").select(
+        publish.stand_in(42, "t", F.col("t"), 30).alias("t"))
+    texts = [r.t for r in frame.collect()]
+    assert [t and len(t) for t in texts] == [30, 30, 30, None] and len(set(texts)) == 4
+    # A branch would hide the common hash from Spark, which then takes it again for every letter.
+    assert "CASE WHEN" not in _plan(frame)
