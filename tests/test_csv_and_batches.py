@@ -252,6 +252,32 @@ def test_batch_folders_one_per_committed_batch(spark, scratch):
     assert spark.read.parquet(root).count() == sum(r.row_count for r in report)
 
 
+def test_many_batch_folders_take_few_tasks(spark, scratch):
+    # Made-up readings: 200 batches of three, each row twice, and one batch that was never committed.
+    rows = spark.range(1206).select(
+        (F.col("id") % 603).alias("reading_id"), (F.col("id") % 603 % 201).alias("batch_id"),
+        F.timestamp_seconds(F.col("id") % 603).cast("timestamp_ntz").alias("read_dttm"))
+    day = dt.datetime(2026, 1, 1)
+    manifest = spark.createDataFrame(
+        [incremental._manifest_row(b, 7, day, day, 3, 1, day) for b in range(200)], incremental.LEDGER_SCHEMA)
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setJobGroup(group, "batch folders")
+    try:
+        report = incremental.readings_batch_folders(spark, rows, manifest, _scratch(scratch, "many")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r.batch_id, r.feed_id, r.row_count) for r in report) == [(b, 7, 3) for b in range(200)]
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
+
+
+def test_no_committed_batch_gives_an_empty_report(spark, scratch):
+    rows = spark.createDataFrame([(1, 5, None)], "reading_id bigint, batch_id bigint, read_dttm timestamp_ntz")
+    manifest = spark.createDataFrame([], incremental.LEDGER_SCHEMA)
+    assert incremental.readings_batch_folders(spark, rows, manifest, _scratch(scratch, "none")).collect() == []
+
+
 def test_chain_breaks_and_mark_text(spark):
     from synthgrid.plans import batches
     from synthgrid.tables import MANIFEST_SCHEMA
