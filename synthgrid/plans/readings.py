@@ -86,7 +86,7 @@ def meter_readings(spark: SparkSession, export_folder: str, *, start, end, seed:
     enriched = enrich_generated(readings, meters)
     order = [F.col("read_dttm"), F.col("reading_key"), *[F.col(c) for c in ENRICH_COLUMNS]]
     csv_io.csv_sink_sharded(enriched, path, files=files, order_by=order, columns=ENRICHED_COLUMNS)
-    written = csv_io.read_csv_folder(spark, path, ENRICHED_SCHEMA)
+    written = csv_io.read_sharded_csv(spark, path, ENRICHED_SCHEMA)
     return written.orderBy(*ENRICHED_COLUMNS)
 
 

@@ -83,6 +83,36 @@ def test_sharded_sink_exact_sizes_and_order(spark, scratch):
     assert sequence == sorted(sequence)
 
 
+@pytest.mark.parametrize("text", ["plain, text", 'a "quoted"\nline\r\nbreak'])
+def test_many_tasks_fill_and_read_each_file_of_the_sharded_sink(spark, scratch, monkeypatch, text):
+    # Small limits, so that a file takes several pieces and blocks, and a block several pieces.
+    monkeypatch.setattr(csv_io, "RECORDS_PER_PIECE", 100)
+    monkeypatch.setattr(csv_io, "BLOCK_BYTES", 7000)
+    values = [text, "", None, " x ", '"', "\u0000"]
+    rows = [(i, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i), values[i % 6]) for i in range(1201)]
+    df = spark.createDataFrame(rows, "reading_id long, read_dttm timestamp_ntz, v string")
+    path = _scratch(scratch, "pieces")
+    for _ in range(2):  # the second run overwrites the first
+        csv_io.csv_sink_sharded(df.repartition(5), path, files=2, order_by=["reading_id"])
+    files = sorted(glob.glob(os.path.join(path, "**", "*.csv"), recursive=True))
+    assert [os.path.relpath(os.path.dirname(f), path) for f in files] == ["shard=00000", "shard=00001"]
+    whole = _scratch(scratch, "whole")
+    csv_io.csv_sink_single(df, whole, ["reading_id"])
+    header, body = open(glob.glob(os.path.join(whole, "*.csv"))[0], "rb").read().split(b"\n", 1)
+    written = [open(f, "rb").read().split(b"\n", 1) for f in files]
+    assert [w[0] for w in written] == [header] * 2 and written[0][1] + written[1][1] == body
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        back = csv_io.read_sharded_csv(spark, path, df.schema)
+        assert (back.rdd.getNumPartitions() > 2) == ("\n" not in text)
+        assert sorted(tuple(r) for r in back.select("reading_id", "read_dttm", F.coalesce("v", F.lit("null"))).collect()) == [
+            (i, t, "null" if v is None else v) for i, t, v in rows]
+        report = csv_io.shard_report(spark, path, df.schema, 2).orderBy("shard").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.row_count, r.first_reading_id, r.last_reading_id) for r in report] == [(601, 0, 600), (600, 601, 1200)]
+
+
 def test_directory_scan_reads_only_direct_csv_files(spark, scratch):
     root = _scratch(scratch, "exports")
     os.makedirs(os.path.join(root, "archive"))
