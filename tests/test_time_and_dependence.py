@@ -3,11 +3,14 @@
 import collections
 import datetime as dt
 import functools
+import glob
 import itertools
+import json
 import math
 import os
 import random
 import uuid
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -232,6 +235,45 @@ def test_commit_release_matches_expected_result_sql(spark, scratch, tables_root)
     compare.assert_same_rows(spark.read.parquet(f"{work}/out"), compare.duck(folder), streams.COMMIT_RELEASE_SQL)
 
 
+def _counted_rows(checkpoint):
+    """For each part of the state and its latest version: how many rows it says it has, -1 if they were not counted."""
+    parts = collections.defaultdict(dict)
+    for path in glob.glob(f"{checkpoint}/state/*/*/**/*.zip", recursive=True):
+        with zipfile.ZipFile(path) as stored:
+            about = json.loads(stored.read("metadata").split(b"\n", 1)[1])
+        parts[os.path.dirname(path)][int(os.path.basename(path).split(".")[0].split("_")[0])] = about["numKeys"]
+    return [versions[max(versions)] for versions in parts.values()]
+
+
+@pytest.mark.parametrize("job", ["bursts", "release"])
+def test_disk_state_is_not_counted_and_counted_state_goes_on(spark, scratch, monkeypatch, job):
+    counted = []
+    tracking = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    manifest = _folder(scratch, "manifest")
+    spark.createDataFrame([manifest_row(1, 1, 0, 9), manifest_row(1, 1, 0, 9)], MANIFEST_SCHEMA).write.parquet(manifest)
+
+    def run(source, sink, checkpoint):
+        with monkeypatch.context() as patch:
+            if not counted:  # a checkpoint from when rows were counted
+                patch.setitem(streams.DISK_STATE_CONF, tracking, "true")
+            if job == "bursts":
+                streams.reading_bursts_stream(spark, source, sink, checkpoint)
+            else:
+                streams.release_committed_stream(spark, source, manifest, sink, checkpoint)
+        counted.append(_counted_rows(checkpoint))
+
+    # Made-up readings: copies in both waves, and some without a meter, a time or a batch.
+    waves = [[reading(1, "a", 0), reading(1, "a", 0), reading(2, "a", 20), reading(3, None, 1), reading(4, "a", None)],
+             [reading(1, "a", 0), reading(5, "a", 10), reading(6, "a", 11, batch=None), reading(3, None, 1)]]
+    first, second = _waves(spark, scratch, run, waves)
+    if job == "bursts":
+        assert first == [] and second == [("a", T0, T0 + dt.timedelta(minutes=20), 4)]
+    else:
+        assert [r[0] for r in first] == [1, 2, 3, 4] and [r[0] for r in second] == [1, 2, 3, 4, 5]
+    assert min(counted[0]) >= 0 and set(counted[1]) == {-1}
+    assert spark.conf.get(tracking, None) is None  # the session is left as it was
+
+
 def test_readings_source_gives_streams_the_same_rows(spark, scratch):
     register = spark.createDataFrame([(i, f"M{i % 7}") for i in range(20)], "meter_id long, meter_id_nbr string")
     rows = generated.readings_source(spark, register, 1000, seed=5, partitions=3)
